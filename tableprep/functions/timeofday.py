@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A valid time of day: hour 00-23, minute and second 00-59, nothing else around it.
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+# A valid time of day: hour 00-23, minute and second 00-59, nothing else around it
+# (\z is the very end of the text; $ would also accept a trailing newline).
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def _col(c: Column | str) -> Column:

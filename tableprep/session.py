@@ -53,6 +53,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``; nothing else writes there."""
+def new_run_dir(spark: SparkSession, job: str, run_dir: str | None = None) -> str:
+    """The folder for one run of ``job``.
+
+    Without ``run_dir`` this is a fresh folder under the work root. Pass the same ``run_dir``
+    again to resume a stopped run: completed tables are kept and only missing ones are written.
+    """
+    if run_dir:
+        return run_dir.rstrip("/")
     return f"{work_root(spark)}/tableprep-runs/{job}-{uuid.uuid4().hex[:12]}"

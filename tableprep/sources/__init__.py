@@ -2,10 +2,10 @@
 
 from tableprep.sources.csv import read_csv, write_csv
 from tableprep.sources.tables import (
-    path_exists, read_table, register_view, stage_copy, table_path, write_table,
+    path_exists, read_table, read_written, register_view, stage_copy, table_path, write_table,
 )
 
 __all__ = [
-    "path_exists", "read_csv", "read_table", "register_view", "stage_copy", "table_path",
+    "path_exists", "read_csv", "read_table", "read_written", "register_view", "stage_copy", "table_path",
     "write_csv", "write_table",
 ]

@@ -1,13 +1,15 @@
 """Parquet tables: declared-schema reads, staged copies and write-once table folders.
 
-A table here is a Parquet folder. Writes never replace existing data: a folder that already
-holds a committed table (Spark's ``_SUCCESS`` marker) is read back instead of being written
-again, which makes a rerun of a stopped job leave the same result as one run, and an input path
-is never an output path.
+A table here is a Parquet folder written once. Writes never replace or delete data: a table
+folder that already holds a completed write is read back instead of being written again, which
+makes a rerun of a stopped job leave the same result as one run; an input path is never an
+output path.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,25 +40,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completed Spark write."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The completed write inside table folder ``path``, if any."""
+    hpath, fs = _hadoop_path(spark, f"{path.rstrip('/')}/attempt-*/_SUCCESS")
+    found = fs.globStatus(hpath)
+    if not found:
+        return None
+    return sorted(str(st.getPath().getParent().toString()) for st in found)[0]
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` once and return the table read back.
+    """Write ``df`` as table folder ``path`` once and return the table read back.
 
-    If ``path`` already holds a committed table (a rerun after a stop), it is returned unchanged.
-    Spark's output committer publishes files only when the whole job succeeds, so a table is
-    either complete or absent.
+    Each write goes to a new ``attempt-<id>`` folder inside ``path``; Spark's output committer
+    marks it complete with ``_SUCCESS`` only when the whole job succeeds. If ``path`` already
+    holds a completed attempt (a rerun after a stop), that table is returned and nothing is
+    written, so a rerun leaves the same table as one run. Nothing is ever deleted.
     """
     spark = df.sparkSession
-    if not is_committed(spark, path):
+    done = committed_attempt(spark, path)
+    if done is None:
+        done = f"{path.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return spark.read.parquet(path)
+        writer.parquet(done)
+    return spark.read.parquet(done)
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table written by ``write_table``."""
+    done = committed_attempt(spark, path)
+    if done is None:
+        raise FileNotFoundError(f"no completed table at {path}")
+    return spark.read.parquet(done)
 
 
 def stage_copy(df: DataFrame, path: str) -> DataFrame:
