@@ -6,10 +6,17 @@ while grouping, joining and sorting stay binary so that the surviving spelling i
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
+from tableprep.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -68,3 +75,26 @@ def fold_spacing_case(c: Column | str) -> Column:
     """Lower-case, drop surrounding white space and collapse inner white-space runs to one space."""
     collapsed = F.regexp_replace(F.lower(_col(c)), F.lit("(?U)\\s+"), F.lit(" "))
     return F.regexp_replace(collapsed, F.lit("^ | $"), F.lit(""))
+
+
+def _fold_text(value: str | None) -> str | None:
+    if value is None:
+        return None
+    decomposed = unicodedata.normalize("NFKD", value)
+    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    return " ".join(bare.lower().split())
+
+
+@F.pandas_udf(StringType())
+def _fold_accents_batch(values: pd.Series) -> pd.Series:
+    return values.map(_fold_text)
+
+
+def fold_accents_spacing_case(c: Column | str) -> Column:
+    """Unicode NFKD with combining marks removed, lower-cased, white space trimmed and collapsed.
+
+    'Dusseldorf', 'Düsseldorf' and its decomposed spelling all fold to 'dusseldorf'. Spark has
+    no Unicode normalisation function, so this runs as an Arrow-batched pandas function; apply
+    it to distinct values (after an aggregate), not to every row.
+    """
+    return _fold_accents_batch(_col(c))
