@@ -68,27 +68,32 @@ def load_gym(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "gym", GYM_SCHEMA)
 
 
+def member_expressions() -> dict:
+    """MemberData columns (name -> expression) over a raw member row."""
+    return {
+        "ID": F.col("id"),
+        "gender": F.col("gender"),
+        "birthday": F.col("birthday"),
+        "age": F.col("Age"),
+        "age_bin": bin_ranges("Age", AGE_BANDS, AGE_BAND_DEFAULT),
+        "subscription_type": F.col("abonoment_type"),
+        "visits_per_week": F.col("visit_per_week"),
+        "attend_group_lesson": F.col("attend_group_lesson"),
+        "avg_time_check_in": format_hhmm("avg_time_check_in"),
+        "avg_in_bin": hour_bin("avg_time_check_in"),
+        "avg_time_check_out": format_hhmm("avg_time_check_out"),
+        "avg_out_bin": hour_bin("avg_time_check_out"),
+        "avg_workout_time": F.col("avg_time_in_gym"),
+        "drink_subscription": F.col("drink_abo"),
+        "personal_training": F.col("personal_training"),
+        "trainer": F.col("name_personal_trainer"),
+        "uses_sauna": F.col("uses_sauna"),
+    }
+
+
 def member_columns() -> list:
-    """MemberData columns as expressions over a raw member row."""
-    return [
-        F.col("id").alias("ID"),
-        F.col("gender"),
-        F.col("birthday"),
-        F.col("Age").alias("age"),
-        bin_ranges("Age", AGE_BANDS, AGE_BAND_DEFAULT).alias("age_bin"),
-        F.col("abonoment_type").alias("subscription_type"),
-        F.col("visit_per_week").alias("visits_per_week"),
-        F.col("attend_group_lesson"),
-        format_hhmm("avg_time_check_in").alias("avg_time_check_in"),
-        hour_bin("avg_time_check_in").alias("avg_in_bin"),
-        format_hhmm("avg_time_check_out").alias("avg_time_check_out"),
-        hour_bin("avg_time_check_out").alias("avg_out_bin"),
-        F.col("avg_time_in_gym").alias("avg_workout_time"),
-        F.col("drink_abo").alias("drink_subscription"),
-        F.col("personal_training"),
-        F.col("name_personal_trainer").alias("trainer"),
-        F.col("uses_sauna"),
-    ]
+    """MemberData columns as aliased expressions over a raw member row."""
+    return [expr.alias(name) for name, expr in member_expressions().items()]
 
 
 def day_flags() -> list:
