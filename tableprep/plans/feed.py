@@ -8,8 +8,10 @@ industry. The merged feed ids are recorded beside the staging table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from tableprep.functions.text import trim_spaces
 from tableprep.operators.clean import deduplicate
 from tableprep.plans.layoffs import clean_layoffs, load_layoffs
 from tableprep.schemas import LAYOFF_COLUMNS, LAYOFF_FEED_SCHEMA
@@ -45,3 +47,30 @@ def layoffs_feed_merge(spark: SparkSession, source_dir: str, run_dir: str | None
     staging = write_table(merge_feed(load_layoffs(spark, source_dir), feed), f"{run}/layoffs_staging")
     write_table(unique_reports(feed).select("feed_id", "received_at"), f"{run}/merged_feed_ids")
     return register_view(staging, "layoffs_staging")
+
+
+BURST_GAP_DAYS = 14
+
+
+def company_bursts(feed: DataFrame, gap_days: int = BURST_GAP_DAYS) -> DataFrame:
+    """Per company, runs of reports whose consecutive layoff dates are at most ``gap_days`` apart.
+
+    Reports are first reduced to one row per (company, date), so the ordered window over a
+    company sees at most one row per calendar day, however many reports a hot company has.
+    """
+    company = trim_spaces("company")
+    days = (unique_reports(feed).withColumn("company", company)
+            .where(F.col("company").isNotNull() & (F.col("company") != "") & F.col("date").isNotNull())
+            .groupBy("company", "date")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("total_laid_off").alias("t")))
+    w = Window.partitionBy("company").orderBy("date")
+    starts = F.coalesce(F.datediff("date", F.lag("date").over(w)) > gap_days, F.lit(True)).cast("int")
+    numbered = days.withColumn("__burst", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("company", "__burst").agg(
+        F.min("date").alias("burst_start"), F.max("date").alias("burst_end"),
+        F.sum("n").alias("reports"), F.sum("t").alias("ttl_laid_off")).drop("__burst")
+
+
+def feed_company_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bursts of each company's layoff reports separated by quiet gaps of more than 14 days."""
+    return company_bursts(load_feed(spark, source_dir))

@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return df.select(*schema.fieldNames()) if schema is not None else df
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -36,13 +36,13 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the cluster file system (local, HDFS or object store)."""
-    hpath, fs = _hadoop_path(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def committed_attempt(spark: SparkSession, path: str) -> str | None:
     """The completed write inside table folder ``path``, if any."""
-    hpath, fs = _hadoop_path(spark, f"{path.rstrip('/')}/attempt-*/_SUCCESS")
+    hpath, fs = hadoop_path(spark, f"{path.rstrip('/')}/attempt-*/_SUCCESS")
     found = fs.globStatus(hpath)
     if not found:
         return None
