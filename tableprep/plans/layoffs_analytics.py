@@ -14,12 +14,14 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from tableprep.functions.text import fold_accents_spacing_case, fold_spacing_case, trim_spaces
 from tableprep.operators.clean import deduplicate, fill_from_peers, filter_reported, trim_strings
+from tableprep.operators.graph import connected_components, edit_distance_one_edges
 from tableprep.operators.rank import argmax_per_group, ties_at_group_max, top_k_per_group
 from tableprep.operators.reshape import to_rows
 from tableprep.operators.sketches import approx_distinct, approx_quantiles, bernoulli_sample, heavy_hitters
 from tableprep.plans.layoffs import (
     LAYOFF_COLUMNS, cleaned, fill_industry, load_layoffs, standardized_unique,
 )
+from tableprep.session import work_root
 
 AUDIT_COLUMNS = ["company", "location", "industry", "country"]
 HEAVY_SHARE = 0.01
@@ -362,3 +364,23 @@ def approx_heavy_companies(spark: SparkSession, source_dir: str) -> DataFrame:
 def sampled_layoffs(spark: SparkSession, source_dir: str) -> DataFrame:
     """A uniform 1% Bernoulli sample of raw layoff rounds."""
     return bernoulli_sample(load_layoffs(spark, source_dir), SAMPLE_FRACTION)
+
+
+def cluster_company_names(layoffs: DataFrame) -> DataFrame:
+    """Company folds grouped into clusters of names one edit apart, closed transitively.
+
+    Fold: lower case, white space trimmed and collapsed; NULL and empty folds are skipped. Each
+    fold gets the smallest fold of its connected component and the component's size.
+    """
+    folds = (layoffs.select(fold_spacing_case("company").alias("fold"))
+             .where(F.col("fold").isNotNull() & (F.col("fold") != "")).distinct())
+    work_root(layoffs.sparkSession)
+    comps = connected_components(folds.withColumnRenamed("fold", "vertex"), edit_distance_one_edges(folds, "fold"))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comps.join(sizes, "component").select(
+        F.col("vertex").alias("fold"), F.col("component").alias("cluster"), "cluster_size")
+
+
+def company_name_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Company names that are probably the same firm: equal after folding or one edit apart."""
+    return cluster_company_names(load_layoffs(spark, source_dir))
