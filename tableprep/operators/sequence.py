@@ -52,3 +52,37 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str], payload: lis
     best = F.max(F.struct(*[F.col(c) for c in order], F.struct(*[F.col(c) for c in payload]).alias("__p")))
     return df.groupBy(*key).agg(best.alias("__best")).select(
         *key, *[F.col(f"__best.{c}").alias(c) for c in order], *[F.col(f"__best.__p.{c}").alias(c) for c in payload])
+
+
+def number_and_next(df: DataFrame, key: list[str], bucket: Column, order: list[str], value_col: str,
+                    number_col: str, next_col: str) -> DataFrame:
+    """Add ``number_col`` (1, 2, ... in ascending ``order`` columns, NULL first, within
+    ``key``) and ``next_col`` (the next row's ``value_col``), without putting all rows of one
+    key into one task.
+
+    ``bucket`` must be non-decreasing along ``order`` within a key (a day of the order
+    timestamp, say; NULL sorts first). Each (key, bucket) range is numbered in parallel; the
+    carry-in count and the first value of the following range come from a table with one row
+    per (key, bucket), whose window per key is bounded by the number of buckets.
+    """
+    tagged = df.withColumn("__bucket", bucket)
+    local = Window.partitionBy(*key, "__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    numbered = (tagged.withColumn("__local", F.row_number().over(local))
+                .withColumn("__next", F.lead(value_col).over(local)))
+    # Struct comparison puts NULL fields first, as the window order does.
+    first = F.min(F.struct(*[F.col(c) for c in order], F.col(value_col).alias("__v")))
+    per_bucket = tagged.groupBy(*key, "__bucket").agg(F.count(F.lit(1)).alias("__n"), first.alias("__first"))
+    by_key = Window.partitionBy(*key).orderBy(F.col("__bucket").asc_nulls_first())
+    carry = per_bucket.select(
+        *[F.col(k).alias(f"__c_{k}") for k in key], F.col("__bucket").alias("__c_bucket"),
+        "__n",
+        F.coalesce(F.sum("__n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
+        F.lead("__first.__v").over(by_key).alias("__following"))
+    cond = F.col("__bucket").eqNullSafe(F.col("__c_bucket"))
+    for k in key:
+        cond = cond & (F.col(k) == F.col(f"__c_{k}"))
+    out = numbered.join(carry, cond, "left")
+    return out.select(
+        *df.columns,
+        (F.col("__before") + F.col("__local")).alias(number_col),
+        F.when(F.col("__local") == F.col("__n"), F.col("__following")).otherwise(F.col("__next")).alias(next_col))

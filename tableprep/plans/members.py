@@ -7,10 +7,10 @@ keep their row from the export, restricted to ids that are non-NULL and unique t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.operators.sequence import latest_per_key, prior_running_max
+from tableprep.operators.sequence import latest_per_key, number_and_next, prior_running_max
 from tableprep.plans.gym import (
     BUILDERS, MEMBER_DATA_COLUMNS, load_gym, member_expressions, unique_members,
 )
@@ -68,7 +68,8 @@ def version_history(gym: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each member: the export row (if the id is unique there) as version 1,
     then one version per change in (changed_at, change_id) order, each valid until the next.
 
-    The numbering window runs per member id over that member's versions only.
+    Versions are numbered per (member, day of change) in parallel with a carry-in per day, so a
+    member with a very long change log is not sorted in a single task.
     """
     initial = unique_members(gym).select(
         F.col("id"), F.lit("initial").alias("op"), F.lit(None).cast("timestamp").alias("valid_from"),
@@ -76,10 +77,8 @@ def version_history(gym: DataFrame, changes: DataFrame) -> DataFrame:
     logged = changes.where(F.col("id").isNotNull()).select(
         "id", "op", F.col("changed_at").alias("valid_from"), "change_id", *GYM_MEMBER_COLUMNS)
     versions = initial.unionByName(logged)
-    order = [F.col("valid_from").asc_nulls_first(), F.col("change_id").asc_nulls_first()]
-    w = Window.partitionBy("id").orderBy(*order)
-    numbered = (versions.withColumn("version", F.row_number().over(w))
-                .withColumn("valid_to", F.lead("valid_from").over(w)))
+    numbered = number_and_next(versions, ["id"], F.to_date("valid_from"), ["valid_from", "change_id"], "valid_from",
+                               "version", "valid_to")
     present = F.col("op") != "delete"
     members = [F.when(present, expr).alias(name) for name, expr in member_expressions().items() if name != "ID"]
     return numbered.select(F.col("id").alias("ID"), "version", "op", "valid_from", "valid_to", *members)
