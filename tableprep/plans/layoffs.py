@@ -165,19 +165,20 @@ def breakdown_peak_month(clean: DataFrame) -> DataFrame:
     """Each company's share of the peak month's reported layoffs and funds, largest first.
 
     The peak is chosen among reported rows with the undated rows as a group of their own; if
-    that group wins, the report is empty. The peak is one row, so joining it (and the month's
-    totals) is a broadcast of a proven single row; companies are summed by a shuffle on
-    (year, month, company), never gathered in one task.
+    that group wins, the report is empty. Everything comes from one aggregate per (year, month,
+    company), partial per map task and shuffled once: the month totals and the peak are
+    derived from it (Spark reuses its exchange), and the peak is one row, so joining it and
+    the month's totals is a broadcast of a proven single row.
     """
     reported = _with_year_month(filter_reported(clean, "total_laid_off"))
-    monthly = reported.groupBy("Yr", "Mnth").agg(F.sum("total_laid_off").alias("__total"))
+    companies = reported.groupBy("Yr", "Mnth", "company").agg(
+        F.sum("total_laid_off").alias("C"), F.sum("funds_raised_millions").alias("CF"))
+    monthly = companies.groupBy("Yr", "Mnth").agg(F.sum("C").alias("__total"))
     order = [F.col("__total").desc_nulls_last(), F.col("Yr").asc_nulls_first(), F.col("Mnth").asc_nulls_first()]
     peak = top_k(monthly, order, 1).select("Yr", "Mnth")
-    in_peak = reported.join(F.broadcast(peak), ["Yr", "Mnth"], "inner")
-    companies = in_peak.groupBy("Yr", "Mnth", "company").agg(
-        F.sum("total_laid_off").alias("C"), F.sum("funds_raised_millions").alias("CF"))
-    totals = companies.groupBy("Yr", "Mnth").agg(F.sum("C").alias("T"), F.sum("CF").alias("TF"))
-    joined = companies.join(F.broadcast(totals), ["Yr", "Mnth"], "inner")
+    in_peak = companies.join(F.broadcast(peak), ["Yr", "Mnth"], "inner")
+    totals = in_peak.groupBy("Yr", "Mnth").agg(F.sum("C").alias("T"), F.sum("CF").alias("TF"))
+    joined = in_peak.join(F.broadcast(totals), ["Yr", "Mnth"], "inner")
     return joined.orderBy(F.col("C").desc_nulls_last(), F.col("company").asc_nulls_first()).select(
         F.col("Yr").alias("Year"),
         month_name(F.make_date("Yr", "Mnth", F.lit(1))).alias("Month"),
