@@ -16,7 +16,7 @@ the cluster's checkpoint folder so the lineage stays short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,16 +31,28 @@ def _deletions(strings: DataFrame, col: str) -> DataFrame:
 def edit_distance_one_edges(strings: DataFrame, col: str) -> DataFrame:
     """Edges (src, dst) connecting distinct strings of ``col`` at Levenshtein distance 1.
 
-    Substitution groups contribute a star per group (enough for connectivity, not every pair).
+    Every string contributes its deletion variants and itself, keyed by the variant text, and
+    one shuffle on that key brings together everything that can be one edit apart: within a
+    (variant, position) group all members differ by one substitution and are linked to the
+    group's smallest member; a string equal to the variant is linked to every member that
+    becomes it by one deletion. A key holds at most (variant length + 1) x alphabet strings,
+    so the windows over it are bounded by the text, not by the number of rows.
     """
     distinct = strings.select(col).where(F.col(col).isNotNull()).distinct()
     dels = _deletions(distinct, col)
-    group = ["len", "pos", "variant"]
-    hub = dels.groupBy(*group).agg(F.min(col).alias("hub"))
-    substitution = (dels.join(hub, group).where(F.col(col) != F.col("hub"))
-                    .select(F.col(col).alias("src"), F.col("hub").alias("dst")))
-    shorter = distinct.select(F.col(col).alias("variant"))
-    deletion = (dels.join(shorter, "variant").select(F.col(col).alias("src"), F.col("variant").alias("dst")))
+    whole = distinct.select(col, F.length(col).alias("len"), F.lit(0).alias("pos"), F.col(col).alias("variant"))
+    keyed = dels.unionByName(whole)
+    is_whole = F.col("pos") == 0
+    by_variant = Window.partitionBy("variant")
+    by_group = Window.partitionBy("variant", "len", "pos")
+    hubs = keyed.select(
+        col, is_whole.alias("__whole"),
+        F.max(F.when(is_whole, F.col(col))).over(by_variant).alias("__equal"),
+        F.min(col).over(by_group).alias("__sub"))
+    substitution = hubs.where(~F.col("__whole") & (F.col(col) != F.col("__sub"))).select(
+        F.col(col).alias("src"), F.col("__sub").alias("dst"))
+    deletion = hubs.where(~F.col("__whole") & F.col("__equal").isNotNull()).select(
+        F.col(col).alias("src"), F.col("__equal").alias("dst"))
     return substitution.unionByName(deletion).distinct()
 
 
@@ -48,23 +60,29 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """(vertex, component) where component is the smallest vertex of its connected component.
 
     ``vertices`` has one column ``vertex``; ``edges`` has ``src`` and ``dst`` (undirected).
+    Only vertices with an edge take part in the rounds; the others are their own component.
+    Each round computes the new label and the previous one in the same aggregate, so the
+    convergence test is a filter over the checkpointed labels.
     """
     links = (edges.select("src", "dst")
              .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
              .checkpoint())
-    labels = vertices.select("vertex", F.col("vertex").alias("label")).checkpoint()
+    labels = links.groupBy(F.col("src").alias("vertex")).agg(
+        F.least(F.col("src"), F.min("dst")).alias("label")).checkpoint()
     for rounds in range(1, max_rounds + 1):
         offered = links.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), "label")
-        spread = labels.unionByName(offered).groupBy("vertex").agg(F.min("label").alias("label"))
+            F.col("dst").alias("vertex"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("__own"))
+        spread = (labels.select("vertex", "label", F.col("label").alias("__own")).unionByName(offered)
+                  .groupBy("vertex").agg(F.min("label").alias("label"), F.min("__own").alias("__old")))
         hop = spread.select(F.col("vertex").alias("__via"), F.col("label").alias("__next"))
         jumped = (spread.join(hop, F.col("label") == F.col("__via"), "left")
-                  .select("vertex", F.least("label", F.coalesce("__next", "label")).alias("label")))
-        new_labels = jumped.checkpoint()
-        previous = labels.select("vertex", F.col("label").alias("__old"))
-        changed = (new_labels.join(previous, "vertex").where(F.col("label") != F.col("__old"))
-                   .limit(1).count())
-        labels = new_labels
+                  .select("vertex", F.least("label", F.coalesce("__next", "label")).alias("label"), "__old"))
+        checked = jumped.checkpoint()
+        changed = checked.where(F.col("label") != F.col("__old")).limit(1).count()
+        labels = checked.select("vertex", "label")
         if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+            linked = labels.withColumnRenamed("label", "component")
+            alone = (vertices.select("vertex").join(linked, "vertex", "left_anti")
+                     .select("vertex", F.col("vertex").alias("component")))
+            return linked.unionByName(alone)
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
