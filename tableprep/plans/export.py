@@ -12,6 +12,7 @@ from tableprep.plans.layoffs import breakdown_peak_month, clean_layoffs, find_pe
 from tableprep.schemas import LAYOFFS_SCHEMA
 from tableprep.session import new_run_dir
 from tableprep.sources.csv import read_csv, write_csv
+from tableprep.sources.tables import write_table
 
 
 def export_reports(clean: DataFrame, folder: str) -> dict[str, str]:
@@ -28,7 +29,12 @@ def export_reports(clean: DataFrame, folder: str) -> dict[str, str]:
 
 
 def layoffs_report_export(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Export and read the cleaned table back with its declared schema (a round trip)."""
+    """Export and read the cleaned table back with its declared schema (a round trip).
+
+    The cleaned rows are written once as a Parquet table in the run folder, and the three
+    exports read that table, so the cleaning shuffles run once rather than once per export.
+    """
     run = new_run_dir(spark, "layoffs_report_export", run_dir)
-    paths = export_reports(clean_layoffs(load_layoffs(spark, source_dir)), f"{run}/export")
+    clean = write_table(clean_layoffs(load_layoffs(spark, source_dir)), f"{run}/layoffs_staging")
+    paths = export_reports(clean, f"{run}/export")
     return read_csv(spark, paths["layoffs_staging"], LAYOFFS_SCHEMA)

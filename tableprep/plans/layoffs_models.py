@@ -1,9 +1,9 @@
 """Models over the layoff rounds: industry prediction and the monthly layoff forecast.
 
-Industry prediction hashes each round's company, company words, place, stage and a funds
-bucket into a sparse term vector and fits a multinomial naive Bayes model: training is one
-distributed aggregation of term counts per industry, with no vocabulary held on the driver
-(only the label set, a few dozen industries, is indexed).
+Industry prediction describes each round by tokens (company, company words, place, stage and
+a funds bucket) and fits a multinomial naive Bayes model as tables: token counts per industry
+are one distributed aggregation, and prediction joins a round's tokens to them, so the model
+grows with the vocabulary without any per-industry vector of fixed width.
 
 The forecast works on the monthly series, an aggregate whose size is bounded by the calendar.
 Lagged values come from joins on the month index rather than an unpartitioned window, and
@@ -13,21 +13,19 @@ direct multi-step strategy), so a forecast never feeds on another forecast.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.text import fold_spacing_case, is_missing
+from tableprep.operators.bayes import TokenBayes, fit_token_bayes, predict_token_bayes
 from tableprep.plans.layoffs import LAYOFF_COLUMNS, cleaned, fill_industry, load_layoffs, standardized_unique
 from tableprep.session import work_root
 
-HASH_FEATURES = 1 << 18
-# Additive smoothing per hashed bucket. With 2^18 buckets, a pseudo-count of 1 would outweigh
-# the real token counts of smaller industries and pull every round toward the largest one.
+# Additive smoothing per token. A pseudo-count of 1 over a vocabulary of many company names
+# would outweigh the real token counts of smaller industries and pull rounds to the largest.
 SMOOTHING = 0.01
 HORIZON = 6
 LAGS = 3
@@ -57,23 +55,16 @@ def round_tokens() -> Column:
     return F.concat(F.filter(singles, lambda t: t.isNotNull()), F.filter(words, lambda t: t != "word="))
 
 
-def fit_industry_model(known: DataFrame):
-    """Naive Bayes over hashed round tokens, fitted on rounds with a known industry."""
-    index = StringIndexer(inputCol="industry", outputCol="label", stringOrderType="alphabetAsc")
-    terms = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES)
-    bayes = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial",
-                       smoothing=SMOOTHING)
-    return Pipeline(stages=[index, terms, bayes]).fit(known.withColumn("tokens", round_tokens()))
+def fit_industry_model(known: DataFrame) -> TokenBayes:
+    """Naive Bayes over round tokens, fitted on rounds with a known industry."""
+    return fit_token_bayes(known.withColumn("tokens", round_tokens()), "industry", "tokens", SMOOTHING)
 
 
-def predict_industry(model, rounds: DataFrame) -> DataFrame:
+def predict_industry(model: TokenBayes, rounds: DataFrame) -> DataFrame:
     """``rounds`` plus predicted_industry and its posterior probability (confidence)."""
-    labels = model.stages[0].labels
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted_industry", labels=labels)
-    scored = model.transform(rounds.withColumn("tokens", round_tokens()))
-    named = to_name.transform(scored)
-    return named.select(*rounds.columns, "predicted_industry",
-                        F.array_max(vector_to_array("probability")).alias("confidence"))
+    scored = predict_token_bayes(model, rounds.withColumn("tokens", round_tokens()), "tokens",
+                                 "predicted_industry", "confidence")
+    return scored.select(*rounds.columns, "predicted_industry", "confidence")
 
 
 def industry_gaps(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,11 +1,14 @@
 """Model queries: held-out quality, exact least-squares cross-checks and coverage."""
 
+import math
 import os
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tableprep.operators.bayes import fit_token_bayes, predict_token_bayes
 from tableprep.plans import gym_models, layoffs_models
 from tableprep.plans.gym import load_gym, unique_members
 from tableprep.plans.layoffs_sql import LAYOFFS_CLEAN_SQL
@@ -101,6 +104,47 @@ def test_industry_model_held_out_accuracy(spark, mid_dir):
     assert accuracy >= 0.8 and accuracy > majority + 0.3
 
 
+def brute_force_bayes(train, queries, alpha):
+    """Exact multinomial naive Bayes posteriors over every label, in plain Python."""
+    labels = sorted({y for y, _ in train})
+    vocab = {t for _, ts in train for t in ts}
+    docs = {c: sum(1 for y, _ in train if y == c) for c in labels}
+    counts = {c: {} for c in labels}
+    for y, ts in train:
+        for t in ts:
+            counts[y][t] = counts[y].get(t, 0) + 1
+    totals = {c: sum(counts[c].values()) for c in labels}
+    out = []
+    for ts in queries:
+        scores = {c: math.log(docs[c] / len(train)) + sum(
+            math.log((counts[c].get(t, 0) + alpha) / (totals[c] + alpha * len(vocab))) for t in ts) for c in labels}
+        top = max(scores.values())
+        best = min(c for c in labels if scores[c] == top)
+        norm = sum(math.exp(v - top) for v in scores.values())
+        out.append((best, 1.0 / norm))
+    return out
+
+
+def test_token_bayes_matches_brute_force(spark):
+    # Made-up labelled token lists: repeated tokens, unseen tokens, an empty list, rare labels.
+    rnd = random.Random(5)
+    words = [f"w{i}" for i in range(30)]
+    train = []
+    for i in range(300):
+        label = ["a", "b", "c", "d"][min(3, int(rnd.expovariate(1.2)))]
+        bias = {"a": 0, "b": 8, "c": 16, "d": 24}[label]
+        train.append((label, [words[(bias + int(rnd.expovariate(0.3))) % 30] for _ in range(rnd.randint(0, 6))]))
+    queries = [[], ["w0"], ["w0", "w0", "w9"], ["unseen"], ["w24", "unseen", "w25"], ["w3", "w17", "w29"]]
+    queries += [[words[rnd.randrange(30)] for _ in range(rnd.randint(1, 8))] for _ in range(40)]
+    for alpha in (1.0, 0.01):
+        model = fit_token_bayes(spark.createDataFrame(train, "y string, tokens array<string>"), "y", "tokens", alpha)
+        rows = spark.createDataFrame([(i, q) for i, q in enumerate(queries)], "i int, tokens array<string>")
+        got = {r.i: (r.label, r.p) for r in predict_token_bayes(model, rows, "tokens", "label", "p").collect()}
+        for i, (label, p) in enumerate(brute_force_bayes(train, queries, alpha)):
+            assert got[i][0] == label
+            assert abs(got[i][1] - p) < 1e-9
+
+
 def numpy_forecast(folder, horizon, lags):
     """The same direct least-squares forecast computed with numpy over DuckDB's cleaned table."""
     con = duck(folder)
