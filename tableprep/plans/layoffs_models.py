@@ -76,6 +76,7 @@ def industry_gaps(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def industry_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rounds lacking an industry after the peer fill, with a predicted industry and confidence."""
+    work_root(spark)
     lacking, known = industry_gaps(load_layoffs(spark, source_dir))
     return predict_industry(fit_industry_model(known), lacking)
 
