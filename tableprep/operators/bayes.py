@@ -33,30 +33,38 @@ class TokenBayes:
 def fit_token_bayes(rows: DataFrame, label_col: str, tokens_col: str, smoothing: float) -> TokenBayes:
     """Fit on ``rows`` with a non-NULL ``label_col`` and an array<string> ``tokens_col``.
 
-    Token counts are a partial aggregate per (label, token), so a token held by a large share
-    of rows is reduced before the shuffle. The vocabulary size is the only value brought to
+    Token and row counts come from one partial aggregate per (label, token) in a single pass,
+    so a token held by a large share of rows is reduced before the shuffle. The vocabulary size is the only value brought to
     the driver; both tables are checkpointed to the shared folder.
     """
     labelled = rows.select(F.col(label_col).alias("label"), F.col(tokens_col).alias("tokens"))
-    counts = (labelled.select("label", F.explode("tokens").alias("token"))
+    # One pass: each row adds a NULL marker (counting the row) beside its non-NULL tokens.
+    marked = F.concat(F.array(F.lit(None).cast("string")), F.filter("tokens", lambda t: t.isNotNull()))
+    counts = (labelled.select("label", F.explode(marked).alias("token"))
               .groupBy("label", "token").agg(F.count(F.lit(1)).alias("n"))).checkpoint()
-    vocabulary = counts.select("token").distinct().count()
-    per_label = (labelled.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
-                 .join(counts.groupBy("label").agg(F.sum("n").alias("tokens")), "label", "left"))
+    tokens = counts.where(F.col("token").isNotNull())
+    vocabulary = tokens.select("token").distinct().count()
+    per_label = counts.groupBy("label").agg(
+        F.sum(F.when(F.col("token").isNull(), F.col("n"))).alias("docs"),
+        F.coalesce(F.sum(F.when(F.col("token").isNotNull(), F.col("n"))), F.lit(0)).alias("tokens"))
     # A window over the label table (one row per label), not over data rows.
     total_docs = F.sum("docs").over(Window.partitionBy())
     labels = per_label.select(
         "label",
         (F.log("docs") - F.log(total_docs)).alias("log_prior"),
-        (F.log(F.lit(smoothing)) - F.log(F.coalesce("tokens", F.lit(0)) + F.lit(smoothing * vocabulary))).alias("log_miss"),
+        (F.log(F.lit(smoothing)) - F.log(F.col("tokens") + F.lit(smoothing * vocabulary))).alias("log_miss"),
     ).checkpoint()
-    weights = counts.select("token", "label", (F.log(F.col("n") + smoothing) - F.log(F.lit(smoothing))).alias("bonus"))
+    weights = tokens.select("token", "label", (F.log(F.col("n") + smoothing) - F.log(F.lit(smoothing))).alias("bonus"))
     return TokenBayes(weights, labels)
 
 
 def predict_token_bayes(model: TokenBayes, rows: DataFrame, tokens_col: str, label_out: str,
                         confidence_out: str) -> DataFrame:
-    """``rows`` plus the most probable label (ties to the smallest) and its posterior."""
+    """``rows`` plus the most probable label (ties to the smallest) and its posterior.
+
+    ``rows`` is read three times (the longest array, the distinct arrays, the final join);
+    checkpoint it first when it is expensive to recompute.
+    """
     queries = rows.select(F.col(tokens_col).alias("__q")).distinct()
     sized = queries.select("__q", F.size("__q").alias("T"))
     longest = sized.agg(F.max("T")).first()[0] or 0

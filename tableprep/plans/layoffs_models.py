@@ -78,7 +78,9 @@ def industry_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rounds lacking an industry after the peer fill, with a predicted industry and confidence."""
     work_root(spark)
     lacking, known = industry_gaps(load_layoffs(spark, source_dir))
-    return predict_industry(fit_industry_model(known), lacking)
+    # The rounds to score are few; checkpointing them saves re-running the cleaning for each
+    # pass of the scoring.
+    return predict_industry(fit_industry_model(known), lacking.checkpoint())
 
 
 # --- monthly forecast ------------------------------------------------------------------------
