@@ -384,3 +384,29 @@ def cluster_company_names(layoffs: DataFrame) -> DataFrame:
 def company_name_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Company names that are probably the same firm: equal after folding or one edit apart."""
     return cluster_company_names(load_layoffs(spark, source_dir))
+
+
+def canonical_company_names(clean: DataFrame) -> DataFrame:
+    """The rows with each company replaced by the most used spelling of its name cluster.
+
+    Spellings are counted per (fold, spelling) before anything joins, the winner of a cluster
+    is the spelling on most rows (ties to the smallest), and the rows then join a table with
+    one row per fold. Rows whose company folds to NULL or '' keep it. The spelling as reported
+    stays beside it as ``company_as_reported``.
+    """
+    keyed = clean.withColumn("__fold", fold_spacing_case("company"))
+    clusters = cluster_company_names(clean).select(F.col("fold").alias("__fold"), "cluster")
+    spellings = keyed.groupBy("__fold", "company").agg(F.count(F.lit(1)).alias("n"))
+    best = (spellings.join(clusters, "__fold").groupBy("cluster", "company").agg(F.sum("n").alias("n"))
+            .groupBy("cluster").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("company"))).alias("__w"))
+            .select("cluster", F.col("__w.company").alias("__canonical")))
+    by_fold = clusters.join(best, "cluster").select("__fold", "__canonical")
+    joined = keyed.join(by_fold, "__fold", "left")
+    cols = [F.coalesce("__canonical", "company").alias("company") if c == "company" else F.col(c)
+            for c in LAYOFF_COLUMNS]
+    return joined.select(*cols, F.col("company").alias("company_as_reported"))
+
+
+def company_name_canonical(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned layoffs with one spelling per probable firm, so reports stop splitting it."""
+    return canonical_company_names(cleaned(spark, source_dir))

@@ -116,3 +116,25 @@ def test_company_name_clusters_on_odd_rows(spark, odd_dir):
     for f in folds:
         sizes[find(f)] = sizes.get(find(f), 0) + 1
     assert got == {f: (find(f), sizes[find(f)]) for f in folds}
+
+
+def test_canonical_names_take_the_most_used_spelling(spark, odd_dir):
+    out = A.company_name_canonical(spark, odd_dir)
+    clusters = {r.fold: r.cluster for r in A.cluster_company_names(A.cleaned(spark, odd_dir)).collect()}
+    rows = out.select("company", "company_as_reported").collect()
+    fold_of = {r.f0: r.f1 for r in spark.createDataFrame(
+        [(r.company_as_reported,) for r in rows if r.company_as_reported is not None], "c string").distinct()
+        .selectExpr("c AS f0", "regexp_replace(regexp_replace(lower(c), '(?U)\\\\s+', ' '), '^ | $', '') AS f1").collect()}
+    counts = {}
+    for r in rows:
+        fold = fold_of.get(r.company_as_reported)
+        if fold:
+            key = clusters[fold]
+            counts.setdefault(key, {}).setdefault(r.company_as_reported, 0)
+            counts[key][r.company_as_reported] += 1
+    winner = {k: min(v, key=lambda s: (-v[s], s)) for k, v in counts.items()}
+    for r in rows:
+        fold = fold_of.get(r.company_as_reported)
+        expected = winner[clusters[fold]] if fold else r.company_as_reported
+        assert r.company == expected
+    assert out.count() == A.cleaned(spark, odd_dir).count()
