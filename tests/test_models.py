@@ -191,3 +191,19 @@ def test_forecast_of_a_short_series_carries_the_last_total(spark):
     rows = layoffs_models.forecast_months(series).orderBy("horizon").collect()
     assert [r.forecast for r in rows] == [7.0] * layoffs_models.HORIZON
     assert all(r.lower is None and r.upper is None for r in rows)
+
+
+def test_segment_profile_summarises_the_segments(spark, mid_dir):
+    profile = {r.segment: r for r in gym_models.member_segment_profile(spark, mid_dir).collect()}
+    seg = gym_models.member_segments(spark, mid_dir).toPandas()
+    subs = {r.id: r.abonoment_type for r in unique_members(load_gym(spark, mid_dir)).select("id", "abonoment_type").collect()}
+    seg["sub"] = seg.ID.map(subs)
+    assert sorted(profile) == sorted(seg.segment.unique())
+    for s, part in seg.groupby("segment"):
+        r = profile[s]
+        assert r.members == len(part)
+        assert abs(r.mean_visits - part.visits.mean()) < 1e-9
+        assert abs(r.mean_check_in_hour - part.check_in_minutes.mean() / 60) < 1e-9
+        assert abs(r.sauna_share - part.sauna.mean()) < 1e-9
+        assert abs(r.premium_share - (part["sub"] == "Premium").mean()) < 1e-9
+        assert abs(r.premium_share + r.standard_share + r.student_share - 1.0) < 1e-9
