@@ -87,6 +87,20 @@ def totals_by_country(clean: DataFrame) -> DataFrame:
     return _grand_total_share(sums, "ttl_laid_off")
 
 
+def industry_mix_by_country(clean: DataFrame) -> DataFrame:
+    """Rounds and layoffs per (country, industry), NULLs as groups, with each cell's share of its
+    country's layoffs (NULL when the country total is NULL or zero).
+
+    The cells are a partial aggregate; the country total is a window over the cells, whose
+    count per country is bounded by the number of industries.
+    """
+    cells = clean.groupBy("country", "industry").agg(
+        F.count(F.lit(1)).alias("rounds"), F.sum("total_laid_off").alias("ttl_laid_off"))
+    country_total = F.sum("ttl_laid_off").over(Window.partitionBy("country"))
+    return cells.withColumn("share_of_country_pct",
+                            F.when(country_total != 0, F.col("ttl_laid_off") * 100.0 / country_total))
+
+
 def totals_by_stage(clean: DataFrame) -> DataFrame:
     """Rounds, distinct companies and layoffs per funding stage (NULL a group)."""
     return clean.groupBy("stage").agg(
@@ -267,6 +281,11 @@ def country_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return totals_by_country(cleaned(spark, source_dir))
 
 
+def country_industry_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Layoffs per country and industry with each cell's share of its country, for a heatmap."""
+    return industry_mix_by_country(cleaned(spark, source_dir))
+
+
 def stage_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Layoffs, rounds and companies per funding stage."""
     return totals_by_stage(cleaned(spark, source_dir))

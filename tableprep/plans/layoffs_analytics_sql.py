@@ -49,6 +49,13 @@ SELECT country, rounds, ttl_laid_off, funds,
          sum(funds_raised_millions) AS funds FROM {_CLEAN} GROUP BY country) AS g
 """
 
+COUNTRY_INDUSTRY_MATRIX_SQL = f"""
+SELECT country, industry, rounds, ttl_laid_off,
+       100.0 * ttl_laid_off / NULLIF(sum(ttl_laid_off) OVER (PARTITION BY country), 0) AS share_of_country_pct FROM (
+  SELECT country, industry, count(*) AS rounds, CAST(sum(total_laid_off) AS BIGINT) AS ttl_laid_off
+  FROM {_CLEAN} GROUP BY country, industry) AS g
+"""
+
 STAGE_TOTALS_SQL = f"""
 SELECT stage, count(*) AS rounds, count(DISTINCT company) AS companies,
        CAST(sum(total_laid_off) AS BIGINT) AS ttl_laid_off FROM {_CLEAN} GROUP BY stage

@@ -20,6 +20,7 @@ CASES = [
     (A.industry_monthly_shares, Q.INDUSTRY_MONTHLY_SHARES_SQL),
     (A.country_totals, Q.COUNTRY_TOTALS_SQL),
     (A.stage_totals, Q.STAGE_TOTALS_SQL),
+    (A.country_industry_matrix, Q.COUNTRY_INDUSTRY_MATRIX_SQL),
     (A.company_layoff_history, Q.COMPANY_LAYOFF_HISTORY_SQL),
     (A.top_companies_per_country, Q.TOP_COMPANIES_PER_COUNTRY_SQL),
     (A.industry_leaders_by_company, Q.INDUSTRY_LEADERS_BY_COMPANY_SQL),
