@@ -408,14 +408,17 @@ def company_name_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def canonical_company_names(clean: DataFrame) -> DataFrame:
     """The rows with each company replaced by the most used spelling of its name cluster.
 
-    Spellings are counted per (fold, spelling) before anything joins, the winner of a cluster
-    is the spelling on most rows (ties to the smallest), and the rows then join a table with
-    one row per fold. Rows whose company folds to NULL or '' keep it. The spelling as reported
+    Spellings are counted per (fold, spelling) before anything joins; the clusters are built
+    from those spellings, the winner of a cluster is the spelling on most rows (ties to the
+    smallest), and the rows then join a table with one row per fold. Rows whose company folds to NULL or '' keep it. The spelling as reported
     stays beside it as ``company_as_reported``.
     """
     keyed = clean.withColumn("__fold", fold_spacing_case("company"))
-    clusters = cluster_company_names(clean).select(F.col("fold").alias("__fold"), "cluster")
-    spellings = keyed.groupBy("__fold", "company").agg(F.count(F.lit(1)).alias("n"))
+    work_root(clean.sparkSession)
+    # One row per (fold, spelling): far fewer than rows, and checkpointed so the clusters and
+    # the winners read it instead of re-running the cleaning plan.
+    spellings = keyed.groupBy("__fold", "company").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    clusters = cluster_company_names(spellings.select("company")).select(F.col("fold").alias("__fold"), "cluster")
     best = (spellings.join(clusters, "__fold").groupBy("cluster", "company").agg(F.sum("n").alias("n"))
             .groupBy("cluster").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("company"))).alias("__w"))
             .select("cluster", F.col("__w.company").alias("__canonical")))
