@@ -138,3 +138,23 @@ def test_canonical_names_take_the_most_used_spelling(spark, odd_dir):
         expected = winner[clusters[fold]] if fold else r.company_as_reported
         assert r.company == expected
     assert out.count() == A.cleaned(spark, odd_dir).count()
+
+
+def test_components_of_long_paths_stars_and_isolated_vertices(spark):
+    # Made-up graph: a 300-vertex path with shuffled labels, a 200-leaf star, a cycle and
+    # vertices without edges.
+    rnd = random.Random(9)
+    ids = list(range(1000, 1300))
+    rnd.shuffle(ids)
+    edges = [(ids[i], ids[i + 1]) for i in range(len(ids) - 1)]
+    edges += [(5000, 5001 + i) for i in range(200)]
+    edges += [(7000 + i, 7000 + (i + 1) % 50) for i in range(50)]
+    lonely = [9000, 9001]
+    vertices = sorted({v for e in edges for v in e} | set(lonely))
+    vdf = spark.createDataFrame([(v,) for v in vertices], "vertex long")
+    edf = spark.createDataFrame(edges, "src long, dst long")
+    got = {r.vertex: r.component for r in connected_components(vdf, edf).collect()}
+    expected = {}
+    for v in vertices:
+        expected[v] = 1000 if 1000 <= v < 1300 else 5000 if 5000 <= v < 5201 else 7000 if 7000 <= v < 7050 else v
+    assert got == expected
