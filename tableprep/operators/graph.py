@@ -9,9 +9,7 @@ linear in the total length of the strings:
   star to its smallest member, which connects it without listing its pairs;
 * insertion or deletion: a string s and a string t with t equal to s minus one character.
 
-Components use min-label propagation with pointer jumping (each round also replaces a label
-by its own label), iterated until no label changes; every round's labels are checkpointed to
-the cluster's checkpoint folder so the lineage stays short.
+Components come from alternating star steps, whose rounds grow with the logarithm of their size.
 """
 
 from __future__ import annotations
@@ -56,33 +54,32 @@ def edit_distance_one_edges(strings: DataFrame, col: str) -> DataFrame:
     return substitution.unionByName(deletion).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _signature(edges: DataFrame) -> tuple:
+    """A row count and an order-free hash of the edges: equal for equal sets."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.bit_xor(F.hash("dst", "src"))).first())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(vertex, component) where component is the smallest vertex of its connected component.
 
     ``vertices`` has one column ``vertex``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Only vertices with an edge take part in the rounds; the others are their own component.
-    Each round computes the new label and the previous one in the same aggregate, so the
-    convergence test is a filter over the checkpointed labels.
+    Each round takes two steps over the edges. In the first, every vertex hands its larger
+    neighbours to the smallest vertex that it knows; in the second, its smaller ones. Components
+    shrink to stars around their smallest vertex in a number of rounds that grows with the
+    logarithm of their size, and the loop ends when a round changes no edge. A vertex with very
+    many neighbours only meets them in joins, whose large partitions adaptive execution splits.
+    Each round's edges are checkpointed to the cluster's checkpoint folder.
     """
-    links = (edges.select("src", "dst")
-             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-             .checkpoint())
-    labels = links.groupBy(F.col("src").alias("vertex")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("label")).checkpoint()
-    for rounds in range(1, max_rounds + 1):
-        offered = links.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("__own"))
-        spread = (labels.select("vertex", "label", F.col("label").alias("__own")).unionByName(offered)
-                  .groupBy("vertex").agg(F.min("label").alias("label"), F.min("__own").alias("__old")))
-        hop = spread.select(F.col("vertex").alias("__via"), F.col("label").alias("__next"))
-        jumped = (spread.join(hop, F.col("label") == F.col("__via"), "left")
-                  .select("vertex", F.least("label", F.coalesce("__next", "label")).alias("label"), "__old"))
-        checked = jumped.checkpoint()
-        changed = checked.where(F.col("label") != F.col("__old")).limit(1).count()
-        labels = checked.select("vertex", "label")
-        if changed == 0:
-            linked = labels.withColumnRenamed("label", "component")
-            alone = (vertices.select("vertex").join(linked, "vertex", "left_anti")
-                     .select("vertex", F.col("vertex").alias("component")))
-            return linked.unionByName(alone)
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    own = edges.where(F.col("src") != F.col("dst"))
+    stars = own.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    before, now = None, _signature(stars)
+    while now != before:
+        both = stars.unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("least"))
+        larger = both.where(F.col("dst") > F.col("src")).join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
+        least = larger.groupBy("src").agg(F.min("dst").alias("least"))
+        handed = larger.join(least, "src").where(F.col("dst") != F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        stars = handed.unionByName(least.select("src", F.col("least").alias("dst"))).distinct().checkpoint()
+        before, now = now, _signature(stars)
+    return (vertices.select("vertex").join(stars.select(F.col("src").alias("vertex"), F.col("dst").alias("component")), "vertex", "left")
+            .select("vertex", F.coalesce("component", "vertex").alias("component")))

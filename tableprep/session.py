@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,17 +38,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs, staged copies and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset on a local master
-    (tests, a laptop) does the job make its own folder; on a cluster an unset value is an error,
-    because a machine-local folder would not survive the loss of an executor.
+    It is the session's ``spark.checkpoint.dir``. Where that is unset, it is a folder in the
+    warehouse, which the executors share as well.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="tableprep-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
