@@ -130,7 +130,7 @@ class BatchedBpe:
         return binaries(data[keep], offsets).cast(pa.large_string())
 
 
-@functools.cache
+@functools.lru_cache(maxsize=1)
 def batched_bpe(path: str) -> BatchedBpe:
     """The encoder for a vocabulary file, kept for the life of a Python worker."""
     return BatchedBpe(path)

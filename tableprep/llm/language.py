@@ -122,7 +122,7 @@ class CrossParser:
         return [self.names[i] for i in best], share, bits.min(0) / np.maximum(lengths, 1)
 
 
-@functools.cache
+@functools.lru_cache(maxsize=1)
 def cross_parser(samples: tuple[tuple[str, bytes], ...]) -> CrossParser:
     """The automata for these samples, built once in each Python worker."""
     return CrossParser(samples)

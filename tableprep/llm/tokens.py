@@ -80,7 +80,7 @@ class ByteLevelTokens:
         return np.ascontiguousarray(data).view(np.uint32), offsets // 4
 
 
-@functools.cache
+@functools.lru_cache(maxsize=1)
 def byte_level_tokens(path: str) -> ByteLevelTokens:
     """The encoder for a vocabulary file, kept for the life of a Python worker."""
     return ByteLevelTokens(path)

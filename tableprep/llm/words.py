@@ -22,7 +22,7 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
-BATCH_BYTES = 12_000_000
+BATCH_BYTES = 6_000_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -34,6 +34,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = BATCH_BYT
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+        pa.default_memory_pool().release_unused()  # the JVM beside this worker may need it
 
 
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
