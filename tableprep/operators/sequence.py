@@ -18,8 +18,6 @@ def range_buckets(df: DataFrame, order_col: str, buckets: int) -> Column:
     such as a change id or an offset, a bucket never holds more keys than its width, and
     roughly uniform keys give balanced buckets.
     """
-    if buckets <= 1:
-        return F.lit(0)
     lo = df.agg(F.min(order_col)).scalar()
     hi = df.agg(F.max(order_col)).scalar()
     width = (hi - lo + 1).cast("double") / buckets

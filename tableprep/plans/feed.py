@@ -16,7 +16,7 @@ from tableprep.operators.clean import deduplicate
 from tableprep.plans.layoffs import clean_layoffs, load_layoffs
 from tableprep.schemas import LAYOFF_COLUMNS, LAYOFF_FEED_SCHEMA
 from tableprep.session import new_run_dir
-from tableprep.sources.tables import read_table, register_view, write_table
+from tableprep.sources.tables import read_table, register_view, write_version
 
 
 def load_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,12 +40,12 @@ def layoffs_feed_merge(spark: SparkSession, source_dir: str, run_dir: str | None
 
     Writes the merged staging table and ``merged_feed_ids`` in the run folder and registers the
     view ``layoffs_staging``. Rerunning with the same ``run_dir`` after a stop finds both tables
-    committed and adds nothing twice.
+    committed and adds nothing twice; with new reports in the feed it writes new versions.
     """
     run = new_run_dir(spark, "layoffs_feed_merge", run_dir)
     feed = load_feed(spark, source_dir)
-    staging = write_table(merge_feed(load_layoffs(spark, source_dir), feed), f"{run}/layoffs_staging")
-    write_table(unique_reports(feed).select("feed_id", "received_at"), f"{run}/merged_feed_ids")
+    staging = write_version(merge_feed(load_layoffs(spark, source_dir), feed), f"{run}/layoffs_staging")
+    write_version(unique_reports(feed).select("feed_id", "received_at"), f"{run}/merged_feed_ids")
     return register_view(staging, "layoffs_staging")
 
 

@@ -200,24 +200,31 @@ def load_with_quarantine(gym_copy: DataFrame, run: str) -> list[tuple]:
 
 # --- jobs: (spark, source_dir) -> DataFrame ---------------------------------------------
 
+def _written(spark: SparkSession, source_dir: str, table: str, build) -> DataFrame:
+    """Build ``table`` from a copy of the raw members, write it and return it read back."""
+    run = new_run_dir(spark, table)
+    copy = stage_copy(load_gym(spark, source_dir), f"{run}/gym_copy")
+    return write_table(build(copy), f"{run}/{table}")
+
+
 def gym_member_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """MemberData rows from the raw members, one per raw row."""
-    return build_member_data(load_gym(spark, source_dir))
+    return _written(spark, source_dir, "MemberData", build_member_data)
 
 
 def gym_dim_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """dim_Days rows: weekly visits and weekday flags."""
-    return build_dim_days(load_gym(spark, source_dir))
+    return _written(spark, source_dir, "dim_Days", build_dim_days)
 
 
 def gym_dim_lessons(spark: SparkSession, source_dir: str) -> DataFrame:
     """dim_Lessons rows: group-lesson flags."""
-    return build_dim_lessons(load_gym(spark, source_dir))
+    return _written(spark, source_dir, "dim_Lessons", build_dim_lessons)
 
 
 def gym_dim_drinks(spark: SparkSession, source_dir: str) -> DataFrame:
     """dim_Drinks rows: the drink list and drink flags."""
-    return build_dim_drinks(load_gym(spark, source_dir))
+    return _written(spark, source_dir, "dim_Drinks", build_dim_drinks)
 
 
 def gym_member_wide(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -247,7 +247,7 @@ def spelling_variants(df: DataFrame, cols: list[str], fold) -> DataFrame:
     long = to_rows(df, [(c, F.col(c)) for c in cols], ["column_name", "value"]).where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
     folded = counts.withColumn("fold", fold(F.col("value")))
-    return (folded.where(F.col("fold").isNotNull() & (F.col("fold") != ""))
+    return (folded.where(F.col("fold").isNotNull())
             .groupBy("column_name", "fold")
             .agg(F.array_sort(F.collect_list("value")).alias("spellings"), F.sum("cnt").alias("rows"),
                  F.count(F.lit(1)).alias("__n"))
@@ -349,7 +349,7 @@ def location_spelling_variants(spark: SparkSession, source_dir: str) -> DataFram
 
 def company_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Company names written several ways (case, surrounding and inner spaces)."""
-    return (spelling_variants(load_layoffs(spark, source_dir), ["company"], fold_spacing_case)
+    return (spelling_variants(load_layoffs(spark, source_dir), ["company"], fold_spacing_case).where("fold != ''")
             .drop("column_name"))
 
 

@@ -138,6 +138,8 @@ def forecast_months(series: DataFrame, horizon: int = HORIZON, lags: int = LAGS)
     at = last.select(F.add_months("month", F.col("horizon")).alias("month"), "horizon", "y0",
                      _per_horizon(features, fitted_steps).alias("features"))
     if fitted_steps == 0:
+        newest = series.orderBy(F.col("t").desc()).limit(1).select("*", steps)
+        at = newest.select(F.add_months("month", F.col("horizon")).alias("month"), "horizon", F.col("laid_off").alias("y0"))
         raw = at.select("month", "horizon", F.col("y0").alias("raw"), F.lit(None).cast("double").alias("rmse"))
     else:
         target = series.select(F.col("t").alias("target_t"), F.col("laid_off").alias("target"))

@@ -16,7 +16,7 @@ from tableprep.plans.gym import (
 )
 from tableprep.schemas import GYM_CHANGES_SCHEMA, GYM_COLUMNS, GYM_MEMBER_COLUMNS
 from tableprep.session import new_run_dir
-from tableprep.sources.tables import read_table, write_table
+from tableprep.sources.tables import read_table, write_version
 
 
 def load_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def version_history(gym: DataFrame, changes: DataFrame) -> DataFrame:
                                "version", "valid_to")
     present = F.col("op") != "delete"
     members = [F.when(present, expr).alias(name) for name, expr in member_expressions().items() if name != "ID"]
-    return numbered.select(F.col("id").alias("ID"), "version", "op", "valid_from", "valid_to", *members)
+    return numbered.select(F.col("id").alias("ID"), F.col("version").cast("int").alias("version"), "op", "valid_from", "valid_to", *members)
 
 
 # --- jobs: (spark, source_dir) -> DataFrame ---------------------------------------------
@@ -100,9 +100,9 @@ def gym_member_upsert(spark: SparkSession, source_dir: str, run_dir: str | None
     same changes again leaves the tables unchanged.
     """
     run = new_run_dir(spark, "gym_member_upsert", run_dir)
-    current = write_table(apply_changes(load_gym(spark, source_dir), load_changes(spark, source_dir)),
+    current = write_version(apply_changes(load_gym(spark, source_dir), load_changes(spark, source_dir)),
                           f"{run}/gym_current")
-    tables = {name: write_table(build(current), f"{run}/{name}") for name, build in BUILDERS.items()}
+    tables = {name: write_version(build(current), f"{run}/{name}") for name, build in BUILDERS.items()}
     return tables["MemberData"]
 
 
@@ -110,4 +110,4 @@ def member_history(spark: SparkSession, source_dir: str, run_dir: str | None = N
     """Every version of each member with its validity period, written as table member_history."""
     run = new_run_dir(spark, "member_history", run_dir)
     history = version_history(load_gym(spark, source_dir), load_changes(spark, source_dir))
-    return write_table(history, f"{run}/member_history")
+    return write_version(history, f"{run}/member_history")

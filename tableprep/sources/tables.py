@@ -8,6 +8,7 @@ output path.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,25 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return spark.read.parquet(done)
 
 
+def input_state(df: DataFrame) -> str:
+    """A digest of the files that ``df`` reads, their lengths and times: it changes with new data."""
+    digest = hashlib.md5()
+    for name in sorted(df.inputFiles()):
+        path, fs = hadoop_path(df.sparkSession, name)
+        status = fs.getFileStatus(path)
+        digest.update(f"{name} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Write table ``path`` for the present state of its input and return it read back.
+
+    A rerun over the same input returns the finished version, as ``write_table`` does; once the
+    input has changed, a new version is written beside the older ones.
+    """
+    return write_table(df, f"{path.rstrip('/')}/input-{input_state(df)}")
+
+
 def read_written(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by ``write_table``."""
     done = committed_attempt(spark, path)

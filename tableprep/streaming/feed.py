@@ -23,7 +23,7 @@ from tableprep.operators.rank import top_k
 from tableprep.plans.layoffs import drop_unreported, respell
 from tableprep.schemas import LAYOFF_COLUMNS, LAYOFF_FEED_SCHEMA, LAYOFFS_SCHEMA
 from tableprep.session import new_run_dir
-from tableprep.sources.tables import register_view, table_path, write_table
+from tableprep.sources.tables import register_view, table_path, write_version
 from tableprep.streaming.io import BatchLog, read_stream, run_to_completion
 
 LATE_AFTER_DAYS = 30
@@ -214,7 +214,7 @@ def layoffs_feed_stream_clean(spark: SparkSession, source_dir: str, run_dir: str
     staged = spark.read.schema(LAYOFFS_SCHEMA).parquet(staged_path)
     current = donors.current(spark, DONOR_SCHEMA, ["company", "location"])
     cleaned = drop_unreported(fill_industry_with(staged, current)).select(*LAYOFF_COLUMNS)
-    return register_view(write_table(cleaned, f"{run}/layoffs_staging"), "layoffs_staging")
+    return register_view(write_version(cleaned, f"{run}/layoffs_staging"), "layoffs_staging")
 
 
 def fill_industry_with(staged: DataFrame, donors: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tableprep.plans.gym import build_member_data, load_gym, unique_members
 from tableprep.schemas import GYM_CHANGES_SCHEMA, GYM_COLUMNS, GYM_MEMBER_COLUMNS, GYM_MEMBER_FIELDS
 from tableprep.session import new_run_dir
-from tableprep.sources.tables import table_path, write_table
+from tableprep.sources.tables import table_path, write_version
 from tableprep.streaming.io import BatchLog, read_stream, run_to_completion
 
 LATEST_SCHEMA = StructType([StructField("id", LongType()), StructField("changed_at", TimestampType()),
@@ -49,4 +49,4 @@ def gym_changes_stream_upsert(spark: SparkSession, source_dir: str, run_dir: str
              .trigger(availableNow=True).start())
     run_to_completion(query)
     winners = log.current(spark, LATEST_SCHEMA, ["id"])
-    return write_table(merge_winners(load_gym(spark, source_dir), winners), f"{run}/MemberData")
+    return write_version(merge_winners(load_gym(spark, source_dir), winners), f"{run}/MemberData")

@@ -29,7 +29,6 @@ CASES = [
     (A.industry_fill_by_company, Q.INDUSTRY_FILL_BY_COMPANY_SQL),
     (A.layoffs_distinct_values, Q.LAYOFFS_DISTINCT_VALUES_SQL),
     (A.layoffs_duplicate_rows, Q.LAYOFFS_DUPLICATE_ROWS_SQL),
-    (A.industry_peer_candidates, Q.INDUSTRY_PEER_CANDIDATES_SQL),
     (A.layoffs_column_profile, Q.LAYOFFS_COLUMN_PROFILE_SQL),
     (A.company_spelling_variants, Q.COMPANY_SPELLING_VARIANTS_SQL),
 ]
@@ -55,7 +54,7 @@ def test_location_variants_match_brute_force(spark, odd_dir):
         for v in raw:
             groups.setdefault(_fold(v), Counter())[v] += 1
         for fold, spellings in groups.items():
-            if len(spellings) >= 2 and fold:
+            if len(spellings) >= 2:
                 expected[(col, fold)] = (tuple(sorted(spellings)), sum(spellings.values()))
     got = {(r.column_name, r.fold): (tuple(r.spellings), r.rows)
            for r in A.location_spelling_variants(spark, odd_dir).collect()}
@@ -122,3 +121,11 @@ def test_sample_is_a_sub_bag_of_plausible_size(spark, odd_dir):
     assert not (got - raw)
     n = sum(raw.values())
     assert abs(sum(got.values()) - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
+
+
+def test_peer_candidates_of_hand_worked_rows(spark):
+    # Made-up rows: two lack an industry, three peers have one, and a missing location pairs with nothing.
+    rows = [("A", "X", None), ("A", "X", None), ("A", "X", "i1"), ("A", "X", "i1"), ("A", "X", "i2"), ("A", None, None), ("B", "X", "i1")]
+    staged = spark.createDataFrame(rows, "company string, location string, industry string")
+    got = Counter((r.company, r.industry, r.peer_industry) for r in A.peer_candidate_pairs(staged).collect())
+    assert got == {("A", None, "i1"): 4, ("A", None, "i2"): 2}

@@ -22,7 +22,6 @@ ORDER_CASES = [
     (L.top_companies_rounds, Q.TOP_COMPANIES_ROUNDS_SQL, [0]),
     (L.peak_month_breakdown, Q.PEAK_MONTH_BREAKDOWN_SQL, [3]),
     (L.industry_totals, Q.INDUSTRY_TOTALS_SQL, [1]),
-    (L.industry_leaders, Q.INDUSTRY_LEADERS_SQL, [0]),
 ]
 
 
@@ -44,3 +43,12 @@ def test_clean_job_writes_staging_and_view(spark, small_dir):
     out = L.layoffs_clean(spark, small_dir)
     assert_same_bag(rows_of(out), sql_rows(small_dir, Q.LAYOFFS_CLEAN_SQL))
     assert spark.table("layoffs_staging").count() == out.count()
+
+
+def test_industry_leaders_of_hand_worked_rows(spark):
+    # Made-up rounds: two sites of one industry tie, one industry is unreported, one is missing.
+    rows = [("A", "X", "i1", 10, "US"), ("A", "X", "i1", 5, "US"), ("B", "Y", "i1", 15, "FR"), ("C", "Z", "i1", 3, "FR"),
+            ("D", "X", "i2", None, "US"), ("E", "X", None, 9, "US"), ("F", None, "i3", 1200, "US")]
+    clean = spark.createDataFrame(rows, "company string, location string, industry string, total_laid_off int, country string")
+    assert [tuple(r) for r in L.lead_sites_by_industry(clean).collect()] == [
+        ("i1", "A", "X", "US", "15", "33"), ("i1", "B", "Y", "FR", "15", "33"), ("i3", "F", None, "US", "1,200", "1,200")]

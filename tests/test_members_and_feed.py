@@ -48,3 +48,16 @@ def test_csv_round_trip_of_awkward_text(spark, scratch):
     df = spark.createDataFrame(rows, LAYOFFS_SCHEMA)
     write_csv(df, f"{scratch}/c")
     assert_same_bag(rows_of(read_csv(spark, f"{scratch}/c", LAYOFFS_SCHEMA)), rows_of(df))
+
+
+def test_jobs_pick_up_new_input_in_the_same_run_folder(spark, small_dir, scratch):
+    source = f"{scratch}/source"
+    for name in ("layoffs", "gym"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    jobs = [(FD.layoffs_feed_merge, "layoff_feed", "feed_id"), (M.gym_member_upsert, "gym_changes", "change_id"), (M.member_history, "gym_changes", "change_id")]
+    for half in (0, 1):
+        for name, key in {(t, k) for _, t, k in jobs}:
+            spark.read.parquet(f"{small_dir}/{name}.parquet").where(f"{key} % 2 = {half}").write.mode("append").parquet(f"{source}/{name}.parquet")
+        results = [job(spark, source, f"{scratch}/{job.__name__}") for job, _, _ in jobs]
+    for (job, _, _), got in zip(jobs, results):
+        assert_same_bag(rows_of(got), rows_of(job(spark, small_dir)))
