@@ -54,7 +54,8 @@ def fill_from_peers(df: DataFrame, col: str, keys: list[str], donors: DataFrame
     The filled value is the smallest present value among the donors (default: ``df`` itself).
     Rows with a present value, a NULL key or no donor are unchanged, and the row count is kept.
 
-    Plan: donors are reduced to one row per key by a partial + final aggregate, and only the
+    Plan: donors are reduced to distinct (keys, value) rows by a hash aggregate on those columns
+    alone, so repeated donor rows are harmless, and then to one row per key. Only the
     rows that need a value go through the join; the rest bypass it. Adaptive execution turns
     the join into a broadcast when the reduced donor table proves small at run time, and splits
     a hot key of the probe side otherwise. ``flag`` names an optional boolean column marking
@@ -63,7 +64,7 @@ def fill_from_peers(df: DataFrame, col: str, keys: list[str], donors: DataFrame
     donors = df if donors is None else donors
     dtype = df.schema[col].dataType
     keys_present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    donor_values = (donors.where(~is_missing(col, dtype) & keys_present)
+    donor_values = (donors.where(~is_missing(col, dtype) & keys_present).select(*keys, col).distinct()
                     .groupBy(*keys).agg(F.min(col).alias("__donor")))
     needs = is_missing(col, dtype) & keys_present
     keep = df.where(~needs)

@@ -19,9 +19,3 @@ def to_rows(df: DataFrame, rows: list[tuple], names: list[str], keep: list[str]
     """
     structs = [F.struct(*[_as_col(v).alias(n) for v, n in zip(row, names)]) for row in rows]
     return df.select(*(keep or []), F.inline(F.array(*structs)))
-
-
-def flags_to_rows(df: DataFrame, flags: list[str], name_col: str, value_col: str,
-                  keep: list[str] | None = None) -> DataFrame:
-    """One row per (input row, flag) with the flag's name and value."""
-    return to_rows(df, [(f, F.col(f)) for f in flags], [name_col, value_col], keep)

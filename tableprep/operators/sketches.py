@@ -1,68 +1,23 @@
-"""Approximate summaries with bounded memory: heavy hitters, distinct counts, quantiles, samples.
-
-Heavy hitters use mergeable Misra-Gries summaries (Agarwal et al., "Mergeable Summaries",
-PODS 2012): each partition keeps at most ``k`` counters while streaming its Arrow batches;
-the partition summaries are merged by adding counters and subtracting the (k+1)-th largest
-count. Every estimate is then within N / (k + 1) below the true count, for any data order and
-any number of partitions.
-"""
+"""Approximate summaries with bounded memory: heavy hitters, distinct counts, quantiles, samples."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.functions.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-
-def _reduce_counters(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
-    """Keep the k largest counters after subtracting the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts, 0
-    ordered = counts.sort_values(ascending=False, kind="mergesort")
-    cut = int(ordered.iloc[k])
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0], cut
-
-
-def _partition_summary(k: int, col: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        n = 0
-        for batch in batches:
-            values = batch[col].dropna()
-            n += len(values)
-            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            counters, _ = _reduce_counters(counters, k)
-        out = pd.DataFrame({"item": counters.index.astype(object), "cnt": counters.values.astype("int64"),
-                            "n": 0})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "cnt": [0], "n": [n]})], ignore_index=True)
-    return summarize
-
 
-def heavy_hitters(df: DataFrame, col: str, k: int = 999) -> DataFrame:
-    """Misra-Gries summary of ``col`` (NULLs skipped): item, lower-bound estimate, N, error bound.
+def heavy_hitters(df: DataFrame, col: str, share: float, counters: int = 10_000) -> DataFrame:
+    """Values of ``col`` that may hold ``share`` of its non-NULL rows: item, estimate and ``n``, all rows counted.
 
-    Returns one row per surviving item with ``estimate`` (true count minus at most
-    ``error_bound``), the number of counted values ``n`` and ``error_bound`` = n / (k + 1).
-    Memory per task is O(k + batch); the merge sees at most k rows per partition.
+    One pass over the data builds a frequent-items sketch of at most ``counters`` values per task,
+    whatever their number. An estimate is off by at most 4.7 n / counters, so with ``share`` above twice that
+    no value with this share is missed. At most 2 / share values come back, the largest first.
     """
-    partial = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _partition_summary(k, col), "item string, cnt long, n long")
-    totals = partial.agg(F.sum("n").alias("n"))
-    merged = partial.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("cnt").alias("cnt"))
-    # Multi-way merge: subtract the (k+1)-th largest merged count (0 when fewer counters).
-    cut = (merged.orderBy(F.col("cnt").desc()).limit(k + 1)
-           .agg(F.when(F.count(F.lit(1)) > k, F.min("cnt")).otherwise(F.lit(0)).alias("cut")))
-    n = totals.scalar()
-    return (merged.withColumn("estimate", F.col("cnt") - cut.scalar())
-            .where(F.col("estimate") > 0)
-            .select(F.col("item"), "estimate", n.alias("n"), (n / F.lit(k + 1)).alias("error_bound")))
+    top = F.expr(f"approx_top_k(`{col}`, {math.ceil(2 / share)}, {counters})")
+    found = df.where(F.col(col).isNotNull()).agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+    return found.select("n", F.inline("top")).select("item", F.col("count").alias("estimate"), "n")
 
 
 def approx_distinct(c: Column | str, rsd: float = 0.01) -> Column:

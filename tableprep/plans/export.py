@@ -24,7 +24,7 @@ def export_reports(clean: DataFrame, folder: str) -> dict[str, str]:
     }
     write_csv(clean, paths["layoffs_staging"])
     write_csv(find_peak_month(clean), paths["peak_month"])
-    write_csv(breakdown_peak_month(clean).coalesce(1), paths["peak_month_breakdown"])
+    write_csv(breakdown_peak_month(clean), paths["peak_month_breakdown"])
     return paths
 
 

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from tableprep.functions.formats import format_count, format_currency, format_percent, month_name
 from tableprep.functions.text import is_missing
@@ -67,9 +66,13 @@ def standardized_unique(raw: DataFrame) -> DataFrame:
     return respell(deduplicate(trim_strings(raw)))
 
 
-def fill_industry(staged: DataFrame, flag: str | None = None) -> DataFrame:
-    """Step 6: fill missing industries from peers with the same company and location."""
-    return fill_from_peers(staged, "industry", PEER_KEYS, flag=flag)
+def fill_industry(staged: DataFrame, flag: str | None = None, donors: DataFrame | None = None) -> DataFrame:
+    """Step 6: fill missing industries from peers with the same company and location.
+
+    ``donors`` may be the standardised rows before deduplication: repeats do not change the
+    smallest industry, and only three of their columns are then read and shuffled.
+    """
+    return fill_from_peers(staged, "industry", PEER_KEYS, donors, flag)
 
 
 def drop_unreported(df: DataFrame) -> DataFrame:
@@ -79,7 +82,8 @@ def drop_unreported(df: DataFrame) -> DataFrame:
 
 def clean_layoffs(raw: DataFrame) -> DataFrame:
     """Steps 1-7: the cleaned staging rows, nine columns, as a lazy plan."""
-    return drop_unreported(fill_industry(standardized_unique(raw))).select(*LAYOFF_COLUMNS)
+    filled = fill_industry(standardized_unique(raw), donors=standardize_layoffs(raw))
+    return drop_unreported(filled).select(*LAYOFF_COLUMNS)
 
 
 def missing_text_audit(staged: DataFrame) -> DataFrame:
@@ -234,14 +238,12 @@ def layoffs_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "layoffs_clean")
     raw = load_layoffs(spark, source_dir)
-    staged = standardized_unique(stage_copy(raw, f"{run}/layoffs_copy"))
-    filled = fill_industry(staged, flag="__filled").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(missing_text_counts(filled, "__filled"), f"{run}/missing_text_audit")
-        cleaned = write_table(drop_unreported(filled).select(*LAYOFF_COLUMNS), f"{run}/layoffs_staging")
-    finally:
-        filled.unpersist()
-    return register_view(cleaned, "layoffs_staging")
+    copy = stage_copy(raw, f"{run}/layoffs_copy")
+    filled = fill_industry(standardized_unique(copy), flag="__filled", donors=standardize_layoffs(copy))
+    filled = write_table(filled, f"{run}/layoffs_filled")
+    write_table(missing_text_counts(filled, "__filled"), f"{run}/missing_text_audit")
+    staging = write_table(drop_unreported(filled).select(*LAYOFF_COLUMNS), f"{run}/layoffs_staging")
+    return register_view(staging, "layoffs_staging")
 
 
 def layoffs_standardize(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,7 +253,8 @@ def layoffs_standardize(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def layoffs_fill_industry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Steps 1-6: fill missing industries from company-and-location peers, keeping every row."""
-    return fill_industry(standardized_unique(load_layoffs(spark, source_dir))).select(*LAYOFF_COLUMNS)
+    raw = load_layoffs(spark, source_dir)
+    return fill_industry(standardized_unique(raw), donors=standardize_layoffs(raw)).select(*LAYOFF_COLUMNS)
 
 
 def layoffs_drop_unreported(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,34 +271,49 @@ def cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_layoffs(load_layoffs(spark, source_dir))
 
 
+def cleaned_unfilled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned rows without the industry fill, for reports that do not use the industry.
+
+    The fill changes no other column and no row count, and without it the raw table is read once.
+    """
+    return drop_unreported(standardized_unique(load_layoffs(spark, source_dir)))
+
+
 def top_companies(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five companies with most employees laid off."""
-    return rank_top_companies(cleaned(spark, source_dir))
+    return rank_top_companies(cleaned_unfilled(spark, source_dir))
 
 
 def top_companies_funds(spark: SparkSession, source_dir: str) -> DataFrame:
     """The top five companies with the funds they raised."""
-    return rank_top_companies_funds(cleaned(spark, source_dir))
+    return rank_top_companies_funds(cleaned_unfilled(spark, source_dir))
 
 
 def top_companies_funds_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """The combined funds raised by the top five companies."""
-    return total_top_companies_funds(cleaned(spark, source_dir))
+    return total_top_companies_funds(cleaned_unfilled(spark, source_dir))
 
 
 def top_companies_rounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """The top five companies with their number of rounds and formatted totals."""
-    return rank_top_companies_rounds(cleaned(spark, source_dir))
+    return rank_top_companies_rounds(cleaned_unfilled(spark, source_dir))
 
 
 def peak_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar month with the most employees laid off."""
-    return find_peak_month(cleaned(spark, source_dir))
+    return find_peak_month(cleaned_unfilled(spark, source_dir))
 
 
 def peak_month_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each company's layoffs and funds in the peak month with its shares."""
-    return breakdown_peak_month(cleaned(spark, source_dir))
+    """Each company's layoffs and funds in the peak month with its shares.
+
+    Saves the report as table ``peak_month_breakdown`` in a fresh run folder and returns that
+    table, largest company first.
+    """
+    run = new_run_dir(spark, "peak_month_breakdown")
+    saved = write_table(breakdown_peak_month(cleaned_unfilled(spark, source_dir)), f"{run}/peak_month_breakdown")
+    layoffs = F.replace("CompanyLayoffs", F.lit(","), F.lit("")).cast("long")
+    return saved.orderBy(layoffs.desc(), F.col("company").asc_nulls_first())
 
 
 def industry_totals(spark: SparkSession, source_dir: str) -> DataFrame:

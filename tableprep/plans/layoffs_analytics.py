@@ -19,12 +19,12 @@ from tableprep.operators.rank import argmax_per_group, ties_at_group_max, top_k_
 from tableprep.operators.reshape import to_rows
 from tableprep.operators.sketches import approx_distinct, approx_quantiles, bernoulli_sample, heavy_hitters
 from tableprep.plans.layoffs import (
-    LAYOFF_COLUMNS, cleaned, fill_industry, load_layoffs, standardized_unique,
+    LAYOFF_COLUMNS, cleaned, cleaned_unfilled, fill_industry, load_layoffs, standardized_unique,
 )
 from tableprep.session import work_root
 
 AUDIT_COLUMNS = ["company", "location", "industry", "country"]
-HEAVY_SHARE = 0.01
+HEAVY_SHARE = 0.0075
 SAMPLE_FRACTION = 0.01
 
 
@@ -216,6 +216,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
     Each row becomes one (column, value) row per column, reduced by a partial aggregate on
     (column, value) before the shuffle; floating values are normalised so -0.0 equals 0.0.
+    An empty table has a row of zeros for each column.
     """
     fields = df.schema.fields
     text = {f.name for f in fields if isinstance(f.dataType, StringType)}
@@ -230,12 +231,16 @@ def column_profile(df: DataFrame) -> DataFrame:
     values = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
     is_text = F.col("column_name").isin(*text) if text else F.lit(False)
     blank = F.when(F.trim("value") == "", F.col("cnt")).otherwise(F.lit(0))
-    return values.groupBy("column_name").agg(
+    found = values.groupBy("column_name").agg(
         F.sum("cnt").alias("n_rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("cnt")).otherwise(0)).alias("n_null"),
-        F.when(F.first(is_text), F.sum(blank)).alias("n_blank"),
+        F.sum(blank).alias("n_blank"),
         F.count("value").alias("n_distinct"),
     )
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f.name) for f in fields])).alias("column_name"))
+    counts = {c: F.coalesce(c, F.lit(0)) for c in ("n_rows", "n_null", "n_blank", "n_distinct")}
+    counts["n_blank"] = F.when(is_text, counts["n_blank"])
+    return names.join(found, "column_name", "left").select("column_name", *[c.alias(n) for n, c in counts.items()])
 
 
 def spelling_variants(df: DataFrame, cols: list[str], fold) -> DataFrame:
@@ -258,17 +263,17 @@ def spelling_variants(df: DataFrame, cols: list[str], fold) -> DataFrame:
 
 def monthly_layoffs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly series behind the peak-month report."""
-    return monthly_series(cleaned(spark, source_dir))
+    return monthly_series(cleaned_unfilled(spark, source_dir))
 
 
 def yearly_peak_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The peak month of each year."""
-    return peak_month_each_year(cleaned(spark, source_dir))
+    return peak_month_each_year(cleaned_unfilled(spark, source_dir))
 
 
 def peak_month_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """The peak month of each country."""
-    return peak_month_each_country(cleaned(spark, source_dir))
+    return peak_month_each_country(cleaned_unfilled(spark, source_dir))
 
 
 def industry_monthly_shares(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,7 +283,7 @@ def industry_monthly_shares(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def country_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Layoffs, rounds, funds and share per country."""
-    return totals_by_country(cleaned(spark, source_dir))
+    return totals_by_country(cleaned_unfilled(spark, source_dir))
 
 
 def country_industry_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,17 +293,17 @@ def country_industry_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Layoffs, rounds and companies per funding stage."""
-    return totals_by_stage(cleaned(spark, source_dir))
+    return totals_by_stage(cleaned_unfilled(spark, source_dir))
 
 
 def company_layoff_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """One history line per company."""
-    return history_by_company(cleaned(spark, source_dir))
+    return history_by_company(cleaned_unfilled(spark, source_dir))
 
 
 def top_companies_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three companies with most layoffs in each country."""
-    return top_companies_each_country(cleaned(spark, source_dir))
+    return top_companies_each_country(cleaned_unfilled(spark, source_dir))
 
 
 def industry_leaders_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,7 +318,7 @@ def industry_year_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def company_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative layoffs per company and layoff date."""
-    return running_totals_by_company(cleaned(spark, source_dir))
+    return running_totals_by_company(cleaned_unfilled(spark, source_dir))
 
 
 def industry_fill_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -355,7 +360,7 @@ def company_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame
 
 def approx_distinct_companies_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct companies per dated month (HyperLogLog++, 1% rsd)."""
-    rows = _dated(cleaned(spark, source_dir).where(F.col("company").isNotNull()))
+    rows = _dated(cleaned_unfilled(spark, source_dir).where(F.col("company").isNotNull()))
     return rows.groupBy("Yr", "Mnth").agg(approx_distinct("company").cast("double").alias("companies_est"))
 
 
@@ -368,15 +373,14 @@ def approx_layoff_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_heavy_companies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Companies holding at least 1% of raw rounds, found with bounded-memory summaries.
+    """Companies holding at least 1% of raw rounds, found in one pass with bounded memory.
 
-    With k = 999 counters the estimates are at most N/1000 low, so keeping estimates of at
-    least 0.9% of N returns every company with 1% or more and none below 0.5%.
+    Estimates are off by far less than 0.25% of the rounds, so keeping those of at least 0.75%
+    returns every company with 1% or more and none below 0.5%.
     """
     company = trim_spaces("company")
     names = load_layoffs(spark, source_dir).select(F.when(company != "", company).alias("company"))
-    hh = heavy_hitters(names, "company", k=999)
-    return (hh.where(F.col("estimate") >= F.col("n") * HEAVY_SHARE - F.col("error_bound"))
+    return (heavy_hitters(names, "company", HEAVY_SHARE).where(F.col("estimate") >= F.col("n") * HEAVY_SHARE)
             .select(F.col("item").alias("company"), F.col("estimate").cast("double").alias("rounds_est")))
 
 

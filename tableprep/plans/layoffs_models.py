@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tableprep.functions.text import fold_spacing_case, is_missing
 from tableprep.operators.bayes import TokenBayes, fit_token_bayes, predict_token_bayes
-from tableprep.plans.layoffs import LAYOFF_COLUMNS, cleaned, fill_industry, load_layoffs, standardized_unique
+from tableprep.plans.layoffs import LAYOFF_COLUMNS, cleaned_unfilled, fill_industry, load_layoffs, standardized_unique
 from tableprep.session import work_root
 
 # Additive smoothing per token. A pseudo-count of 1 over a vocabulary of many company names
@@ -166,4 +166,4 @@ def forecast_months(series: DataFrame, horizon: int = HORIZON, lags: int = LAGS)
 def layoffs_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total layoffs forecast for the six months after the last dated round, with a 95% band."""
     work_root(spark)
-    return forecast_months(month_series(cleaned(spark, source_dir)))
+    return forecast_months(month_series(cleaned_unfilled(spark, source_dir)))

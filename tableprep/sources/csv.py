@@ -3,7 +3,8 @@
 Spark's CSV defaults merge NULL with '' and trim padding on write. Here NULL is written as an
 explicit marker, every text value is quoted (so '' is written as a quoted empty field and read
 back as ''), and whitespace is kept on both sides. Text equal to the marker itself reads back
-as NULL; pick a marker that the data does not use.
+as NULL; pick a marker that the data does not use. Line breaks inside text are kept, which means
+that a file is read by one task; ``write_csv`` therefore bounds the rows of a file.
 """
 
 from __future__ import annotations
@@ -11,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tableprep.sources.tables import write_table
+
 NULL_MARKER = "NULL"
+ROWS_PER_FILE = 500_000
 
 
 def _options(null_value: str) -> dict[str, str]:
@@ -21,6 +25,7 @@ def _options(null_value: str) -> dict[str, str]:
         "emptyValue": "",
         "quote": '"',
         "escape": '"',
+        "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "dateFormat": "yyyy-MM-dd",
@@ -31,11 +36,23 @@ def _options(null_value: str) -> dict[str, str]:
 def write_csv(df: DataFrame, path: str, null_value: str = NULL_MARKER) -> str:
     """Write ``df`` as a CSV folder with a header; fails if ``path`` exists."""
     (df.write.mode("errorifexists").options(**_options(null_value))
-       .option("quoteAll", "true").csv(path))
+       .option("quoteAll", "true").option("maxRecordsPerFile", ROWS_PER_FILE).csv(path))
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, null_value: str = NULL_MARKER) -> DataFrame:
-    """Read a CSV folder with a declared schema; a row that does not parse fails the read."""
+    """Read a CSV folder with a declared schema; a row that does not parse fails the read.
+
+    Spark parses only the columns that a query uses; ``land_csv`` checks all of them.
+    """
     return (spark.read.schema(schema).options(**_options(null_value))
             .option("mode", "FAILFAST").option("enforceSchema", "false").csv(path))
+
+
+def land_csv(spark: SparkSession, path: str, schema: StructType, table: str, null_value: str = NULL_MARKER) -> DataFrame:
+    """Load a CSV folder into the new table folder ``table`` and return that table.
+
+    Every column of every row is parsed, so a malformed value anywhere fails the load, and the
+    table then stays without a completed write.
+    """
+    return write_table(read_csv(spark, path, schema, null_value), table)

@@ -101,18 +101,28 @@ def test_heavy_companies_bounds(spark, odd_dir):
         assert abs(est - counts[c]) <= 0.005 * n
 
 
-def test_misra_gries_merge_bound_with_small_k(spark):
-    # Made-up skewed stream over many partitions: estimates stay within n/(k+1) of the truth.
-    k = 9
+def test_heavy_hitters_bound_with_few_counters(spark):
+    # Made-up skewed rows over many partitions, with more values than counters and some NULLs.
     df = spark.range(0, 20000, numPartitions=13).select(
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string")).alias("v"))
-    truth = Counter(r.v for r in df.collect())
-    rows = heavy_hitters(df, "v", k=k).collect()
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 100 != 1, (F.col("id") % 997).cast("string")).alias("v"))
+    truth = Counter(r.v for r in df.collect() if r.v is not None)
+    rows = heavy_hitters(df, "v", 0.1, counters=128).collect()
     n = sum(truth.values())
-    assert rows and rows[0].n == n
+    assert rows and rows[0].n == n and rows[0].item == "hot"
     for r in rows:
-        assert truth[r.item] - n / (k + 1) <= r.estimate <= truth[r.item]
-    assert "hot" in {r.item for r in rows}
+        assert abs(r.estimate - truth[r.item]) <= 4.7 * n / 128
+    assert heavy_hitters(df.limit(0), "v", 0.1).count() == 0
+
+
+def test_column_profile_of_an_empty_table_has_every_column(spark):
+    empty = spark.createDataFrame([], "a string, b int")
+    assert {tuple(r) for r in A.column_profile(empty).collect()} == {("a", 0, 0, 0, 0), ("b", 0, 0, None, 0)}
+
+
+def test_reports_without_industry_read_the_raw_table_once(spark, odd_dir):
+    for job in (A.monthly_layoffs, A.company_layoff_history, A.stage_totals):
+        plan = job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation") == 1, plan
 
 
 def test_sample_is_a_sub_bag_of_plausible_size(spark, odd_dir):

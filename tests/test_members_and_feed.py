@@ -42,9 +42,10 @@ def test_export_round_trip_keeps_null_blank_and_padding(spark, odd_dir, scratch)
 def test_csv_round_trip_of_awkward_text(spark, scratch):
     from tableprep.schemas import LAYOFFS_SCHEMA
     from tableprep.sources.csv import read_csv, write_csv
-    # Made-up rows with blanks, padding, quotes, commas and a NULL in every column.
+    # Made-up rows with blanks, padding, quotes, commas, line breaks and a NULL in every column.
     rows = [(" a ", "", None, 0, "", None, 'say "hi"', "x,y", 1.5),
-            (None, "  ", "\tz", None, None, None, "", None, None)]
+            (None, "  ", "\tz", None, None, None, "", None, None),
+            ("line\nfeed", "carriage\rreturn", "both\r\n", 1, "\n", None, "\r", '"\r\n"', 0.0)]
     df = spark.createDataFrame(rows, LAYOFFS_SCHEMA)
     write_csv(df, f"{scratch}/c")
     assert_same_bag(rows_of(read_csv(spark, f"{scratch}/c", LAYOFFS_SCHEMA)), rows_of(df))
@@ -61,3 +62,13 @@ def test_jobs_pick_up_new_input_in_the_same_run_folder(spark, small_dir, scratch
         results = [job(spark, source, f"{scratch}/{job.__name__}") for job, _, _ in jobs]
     for (job, _, _), got in zip(jobs, results):
         assert_same_bag(rows_of(got), rows_of(job(spark, small_dir)))
+
+
+def test_landing_a_csv_checks_every_column(spark, scratch):
+    from tableprep.sources.csv import land_csv, write_csv
+    # Made-up rows; the second has text in the place of a number.
+    write_csv(spark.createDataFrame([("a", "1"), ("b", "x")], "name string, n string"), f"{scratch}/bad")
+    with pytest.raises(Exception):
+        land_csv(spark, f"{scratch}/bad", "name string, n int", f"{scratch}/landed")
+    write_csv(spark.createDataFrame([("a", "1"), (None, "2")], "name string, n string"), f"{scratch}/good")
+    assert_same_bag(rows_of(land_csv(spark, f"{scratch}/good", "name string, n int", f"{scratch}/landed")), [("a", 1), (None, 2)])
