@@ -157,7 +157,8 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows)
 
-    spread = archives.select("archive").repartition("archive")
+    # A stated number of partitions: adaptive execution would put these short rows in one task.
+    spread = archives.select("archive").repartition(max(archives.count(), 1))
     return write_table(spread.mapInArrow(run, INDEX), f"{folder}/index")
 
 
