@@ -1,7 +1,7 @@
 """String-similarity edges and connected components, distributed and without all-pairs joins.
 
-Edges between strings at Levenshtein distance exactly 1 come from deletion keys, so the work is
-linear in the total length of the strings:
+Edges between strings at Levenshtein distance exactly 1 come from deletion keys, so the
+number of rows is linear in the total length of the strings (each row holds a whole variant):
 
 * substitution: two strings of equal length that become equal after deleting the character at
   the same position i differ in exactly that position, so every member of the group keyed by
