@@ -40,10 +40,10 @@ class ColumnRule:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A target table: its name, column order, primary key and column rules."""
+    """A target table: its name, the types of its columns in order, primary key and column rules."""
 
     name: str
-    columns: list[str]
+    columns: dict[str, str]
     key: list[str]
     rules: list[ColumnRule] = field(default_factory=list)
 
@@ -60,6 +60,14 @@ def in_range(lo: int, hi: int, *cols: str) -> list[ColumnRule]:
     return [ColumnRule(c, "range", (lo, hi)) for c in cols]
 
 
+def cast_to_declared(df: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
+    """The table's columns in order and with their declared types, after any columns to ``keep``.
+
+    In a session with ANSI mode on (the default), a value that does not fit its type fails the load.
+    """
+    return df.select(*keep, *[F.col(c).cast(t).alias(c) for c, t in spec.columns.items()])
+
+
 def check_primary_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Key values that are NULL (any part) or held by more than one row, with their row count."""
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])

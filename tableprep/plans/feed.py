@@ -8,7 +8,7 @@ industry. The merged feed ids are recorded beside the staging table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.text import trim_spaces
@@ -74,3 +74,42 @@ def company_bursts(feed: DataFrame, gap_days: int = BURST_GAP_DAYS) -> DataFrame
 def feed_company_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bursts of each company's layoff reports separated by quiet gaps of more than 14 days."""
     return company_bursts(load_feed(spark, source_dir))
+
+
+def month_number(c: Column | str) -> Column:
+    """Months since year 0."""
+    return F.year(c) * 12 + F.month(c) - 1
+
+
+def month_completion(feed: DataFrame) -> DataFrame:
+    """Expected final layoffs of each month, from how earlier months grew with late reports.
+
+    Reports are summed by month and delay first; all later steps work on that table, whose size is
+    bounded by the calendar. A month's total is multiplied by the usual growth of every further month
+    of delay that the oldest month has seen.
+    """
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    reports = unique_reports(feed).select(month_number("date").alias("m"), month_number(arrived).alias("a"), "total_laid_off")
+    span = reports.agg(F.min("a").alias("s"), F.max("a").alias("t"))
+    newest = span.select("t").scalar()
+    cells = (reports.where(F.col("total_laid_off").isNotNull() & (F.col("m") <= F.col("a")) & (F.col("m") >= span.select("s").scalar()))
+             .groupBy("m", (F.col("a") - F.col("m")).alias("delay")).agg(F.sum("total_laid_off").alias("n"))
+             .withColumn("age", newest - F.col("m")))
+    # A cell counts towards every delay from its own on, as long as its month is old enough for one more.
+    since = F.greatest(F.col("delay") - 1, F.lit(0))
+    growth = (cells.select("delay", "n", F.explode(F.when(F.col("age") > since, F.sequence(since, F.col("age") - 1))).alias("d"))
+              .groupBy("d").agg(F.sum("n").alias("later"), F.sum(F.when(F.col("delay") <= F.col("d"), F.col("n")).otherwise(0)).alias("sooner"))
+              .select("d", F.when(F.col("sooner") != 0, F.col("later") / F.col("sooner")).otherwise(1.0).alias("g")))
+    months = cells.groupBy("m", "age").agg(F.sum("n").alias("reported"))
+    oldest = months.agg(F.max("age")).scalar()
+    ahead = F.explode_outer(F.when(oldest > F.col("age"), F.sequence(F.col("age"), oldest - 1))).alias("d")
+    expected = (months.select("*", ahead).join(growth, "d", "left").groupBy("m", "age", "reported")
+                .agg(F.product(F.coalesce("g", F.lit(1.0))).alias("g")).withColumn("expected", F.col("reported") * F.col("g")))
+    return expected.select(
+        F.floor(F.col("m") / 12).cast("int").alias("Yr"), (F.col("m") % 12 + 1).cast("int").alias("Mnth"), F.col("age").cast("int").alias("age"),
+        "reported", "expected", F.when(F.col("expected") != 0, 100 * F.col("reported") / F.col("expected")).alias("completion_pct"))
+
+
+def feed_month_completion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's layoffs reported so far, its expected final figure, and how complete it is."""
+    return month_completion(load_feed(spark, source_dir))

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from tableprep.functions.bins import bin_ranges
 from tableprep.functions.text import contains_ci
 from tableprep.functions.timeofday import format_hhmm, hour_bin
 from tableprep.operators.constraints import (
-    TableSpec, check_columns, check_primary_key, count_load_violations, in_range, max_length,
+    TableSpec, cast_to_declared, check_columns, check_primary_key, count_load_violations, in_range, max_length,
     not_null, tag_violations,
 )
 from tableprep.schemas import GYM_SCHEMA
@@ -42,23 +41,26 @@ DRINKS = {
     "PassionFruit": "passion_fruit",
 }
 
-MEMBER_DATA_COLUMNS = [
-    "ID", "gender", "birthday", "age", "age_bin", "subscription_type", "visits_per_week",
-    "attend_group_lesson", "avg_time_check_in", "avg_in_bin", "avg_time_check_out", "avg_out_bin",
-    "avg_workout_time", "drink_subscription", "personal_training", "trainer", "uses_sauna",
-]
+MEMBER_DATA_TYPES = {
+    "ID": "bigint", "gender": "string", "birthday": "date", "age": "smallint", "age_bin": "string",
+    "subscription_type": "string", "visits_per_week": "smallint", "attend_group_lesson": "boolean",
+    "avg_time_check_in": "string", "avg_in_bin": "int", "avg_time_check_out": "string", "avg_out_bin": "int",
+    "avg_workout_time": "int", "drink_subscription": "boolean", "personal_training": "boolean",
+    "trainer": "string", "uses_sauna": "boolean",
+}
+MEMBER_DATA_COLUMNS = list(MEMBER_DATA_TYPES)
 
 MEMBER_DATA = TableSpec(
-    "MemberData", MEMBER_DATA_COLUMNS, ["ID"],
+    "MemberData", MEMBER_DATA_TYPES, ["ID"],
     not_null("ID", "gender", "birthday", "age", "age_bin", "subscription_type")
     + max_length(50, "gender", "age_bin", "subscription_type", "trainer")
     + max_length(8, "avg_time_check_in", "avg_time_check_out")
     + in_range(0, 255, "age", "visits_per_week"),
 )
-DIM_DAYS = TableSpec("dim_Days", ["ID", "Visits"] + DAYS, ["ID"],
+DIM_DAYS = TableSpec("dim_Days", {"ID": "bigint", "Visits": "smallint"} | dict.fromkeys(DAYS, "boolean"), ["ID"],
                      not_null("ID") + in_range(0, 255, "Visits"))
-DIM_LESSONS = TableSpec("dim_Lessons", ["ID"] + LESSONS, ["ID"], not_null("ID"))
-DIM_DRINKS = TableSpec("dim_Drinks", ["ID", "fav_drink"] + list(DRINKS), ["ID"],
+DIM_LESSONS = TableSpec("dim_Lessons", {"ID": "bigint"} | dict.fromkeys(LESSONS, "boolean"), ["ID"], not_null("ID"))
+DIM_DRINKS = TableSpec("dim_Drinks", {"ID": "bigint", "fav_drink": "string"} | dict.fromkeys(DRINKS, "boolean"), ["ID"],
                        not_null("ID") + max_length(255, "fav_drink"))
 TARGETS = [MEMBER_DATA, DIM_DAYS, DIM_LESSONS, DIM_DRINKS]
 
@@ -108,26 +110,27 @@ def drink_flags() -> list:
     return [contains_ci("fav_drink", token).alias(name) for name, token in DRINKS.items()]
 
 
-def build_member_data(gym: DataFrame) -> DataFrame:
+def build_member_data(gym: DataFrame, *keep: str) -> DataFrame:
     """MemberData: one row per raw row, renamed columns, age band, HH:mm times and hour bins."""
-    return gym.select(*member_columns())
+    return gym.select(*keep, *member_columns())
 
 
-def build_dim_days(gym: DataFrame) -> DataFrame:
+def build_dim_days(gym: DataFrame, *keep: str) -> DataFrame:
     """dim_Days: weekly visits as stated and seven weekday flags."""
-    return gym.select(F.col("id").alias("ID"), F.col("visit_per_week").alias("Visits"), *day_flags())
+    return gym.select(*keep, F.col("id").alias("ID"), F.col("visit_per_week").alias("Visits"), *day_flags())
 
 
-def build_dim_lessons(gym: DataFrame) -> DataFrame:
+def build_dim_lessons(gym: DataFrame, *keep: str) -> DataFrame:
     """dim_Lessons: eleven group-lesson flags."""
-    return gym.select(F.col("id").alias("ID"), *lesson_flags())
+    return gym.select(*keep, F.col("id").alias("ID"), *lesson_flags())
 
 
-def build_dim_drinks(gym: DataFrame) -> DataFrame:
+def build_dim_drinks(gym: DataFrame, *keep: str) -> DataFrame:
     """dim_Drinks: the raw drink list and six drink flags."""
-    return gym.select(F.col("id").alias("ID"), F.col("fav_drink"), *drink_flags())
+    return gym.select(*keep, F.col("id").alias("ID"), F.col("fav_drink"), *drink_flags())
 
 
+#: How each table is built from raw member rows; further columns of the rows can be kept in front.
 BUILDERS = {
     "MemberData": build_member_data,
     "dim_Days": build_dim_days,
@@ -164,7 +167,7 @@ def load_all_or_nothing(gym_copy: DataFrame, run: str) -> list[tuple]:
     """
     results = []
     for spec in TARGETS:
-        rows = BUILDERS[spec.name](gym_copy)
+        rows = cast_to_declared(BUILDERS[spec.name](gym_copy), spec)
         counts = count_load_violations(rows, spec)
         accepted = counts["key_rows"] == 0 and counts["rule_rows"] == 0
         if accepted:
@@ -183,18 +186,16 @@ def load_with_quarantine(gym_copy: DataFrame, run: str) -> list[tuple]:
     """
     results = []
     for spec in TARGETS:
-        tagged = tag_violations(BUILDERS[spec.name](gym_copy), spec).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            good = write_table(tagged.where(F.col("rule_broken").isNull()).select(*spec.columns),
-                               f"{run}/{spec.name}")
-            bad = write_table(
-                tagged.where(F.col("rule_broken").isNotNull()).select(
-                    F.lit(spec.name).alias("table_name"), "rule_broken",
-                    F.to_json(F.struct(*spec.columns)).alias("row_json")),
-                f"{run}/quarantine/{spec.name}")
-            results.append((spec.name, good.count(), bad.count()))
-        finally:
-            tagged.unpersist()
+        rows = cast_to_declared(BUILDERS[spec.name](gym_copy), spec)
+        tagged = write_table(tag_violations(rows, spec), f"{run}/checked/{spec.name}")
+        write_table(tagged.where(F.col("rule_broken").isNull()).select(*spec.columns), f"{run}/{spec.name}")
+        write_table(
+            tagged.where(F.col("rule_broken").isNotNull()).select(
+                F.lit(spec.name).alias("table_name"), "rule_broken",
+                F.to_json(F.struct(*spec.columns)).alias("row_json")),
+            f"{run}/quarantine/{spec.name}")
+        counts = tagged.agg(F.count_if(F.col("rule_broken").isNull()), F.count("rule_broken")).first()
+        results.append((spec.name, *counts))
     return results
 
 

@@ -96,6 +96,11 @@ def read_written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(done)
 
 
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add rows to a table written by ``write_table``. They must not be read from that table."""
+    df.write.mode("append").parquet(committed_attempt(df.sparkSession, path))
+
+
 def stage_copy(df: DataFrame, path: str) -> DataFrame:
     """Snapshot ``df`` to ``path`` so later steps work on a copy and the source stays intact."""
     return write_table(df, path)
