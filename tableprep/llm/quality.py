@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.llm.words import SPACE, binaries, derive, encode, flat, mix, word_spans
+from tableprep.session import new_run_dir
+from tableprep.sources.tables import write_table
 
 #: Frequent function words of English, German, French and Spanish.
 FUNCTION_WORDS = """
@@ -185,8 +187,13 @@ def assess_quality(docs: DataFrame, text: str = "text", keep: list[str] | None =
     lie in repeated three-word windows; any other is kept when ``quality`` is at least ``least``.
     Null and empty texts fail. Equal texts get equal results, and no row is dropped.
     """
-    patterns = rate(docs, text, []).groupBy("votes").count().collect()
+    rated = rate(docs, text, keep)
+    if text in rated.columns:
+        counted = rate(docs, text, [])
+    else:  # without the texts the figures are small: they are written rather than worked out twice
+        counted = rated = write_table(rated, f"{new_run_dir(docs.sparkSession, 'quality')}/figures")
+    patterns = counted.groupBy("votes").count().collect()
     model = fit_rules([(list(r[0]), r[1]) for r in patterns], len(RULES))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rated = rate(docs, text, keep).withColumn("base_failed", failed).withColumn("quality", posterior(model))
+    rated = rated.withColumn("base_failed", failed).withColumn("quality", posterior(model))
     return rated.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least))
