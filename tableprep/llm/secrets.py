@@ -18,13 +18,19 @@ from pyspark.sql import functions as F
 from tableprep.session import new_run_dir
 from tableprep.sources.tables import path_exists
 
+#: What may stand between the lines of a key: white space, also as an escape, and quotes or comment signs.
+BETWEEN = r"""(?:[\s"'#>*|,+]|\\[nrt])"""
+#: A private key from its first line to its last. Where the last line is missing, it ends with its base64 lines.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-{5,}END [A-Z ]{0,20}PRIVATE KEY-----"
+               rf"|(?:{BETWEEN}*+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{{16,}}+))*+(?:{BETWEEN}*?(?:[\r\n]|\\n){BETWEEN}*+[A-Za-z0-9+/]++=*+(?=\s*?(?:[\r\n]|\\n|$)|[\"']))?)")
+
 #: Kind of secret: (version, pattern, group whose length counts, its least length). Patterns match as
 #: far as they can first, and too short matches are dropped afterwards.
 RULES = {
     "assign": (1, r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     "access": (1, r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (1, r"[0-9a-f]{32,}", 0, 32),
-    "private_key": (1, r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 1),
+    "private_key": (2, PRIVATE_KEY, 0, 1),
     "web_token": (1, r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", 0, 1),
     "code_host_token": (1, r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 1),
 }
@@ -86,7 +92,8 @@ def scan_versions(versions: DataFrame, ledger: str, text: str = "text") -> DataF
         blobs = blobs.withColumn("todo", rules)
     scan_blobs(blobs).write.parquet(f"{ledger}/run-{uuid.uuid4().hex}")
     rank = F.coalesce(*(F.when(F.col("kind") == kind, i) for i, kind in enumerate(RULES)))
-    found = spark.read.schema(LEDGER).parquet(f"{ledger}/run-*").where("kind is not null").select("blob", "start", rank.alias("rank"), "end", "kind").distinct()
+    found = spark.read.schema(LEDGER).parquet(f"{ledger}/run-*").where("kind is not null")
+    found = found.groupBy("blob", "start", rank.alias("rank"), "kind").agg(F.max("end").alias("end"))  # a rule's later version may find more of a secret
     before = F.max("end").over(Window.partitionBy("blob").orderBy("start", "rank", "end").rowsBetween(Window.unboundedPreceding, -1))
     spans = F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind", "before")))
     return found.withColumn("before", F.coalesce(before, F.lit(0))).groupBy("blob").agg(spans.alias("spans"))
