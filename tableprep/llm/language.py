@@ -135,7 +135,7 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
     Rows without a label or without a letter teach nothing.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    counts = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
+    counts = {r[0]: max(r[1], 1) for r in rows.groupBy("lang").agg(F.approx_count_distinct("text")).collect()}
     if not counts:
         return ()
     most = symbols // len(counts)
