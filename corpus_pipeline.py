@@ -18,8 +18,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text fits no known language better than the others; fill in missing labels."""
-    found = language.identify_language(docs, language.language_samples(docs)).where(f"lang_pred != '{language.UNKNOWN}' and lang_score >= 0.5")
+    """Drop documents whose text fits no known language, or none better than the others; fill in missing labels.
+
+    The labelled documents teach the languages.
+    """
+    samples = language.language_samples(docs)
+    found = language.identify_language(docs, samples).where(f"lang_pred != '{language.UNKNOWN}' and lang_score >= 0.5")
+    most = language.most_bits(docs)
+    if most is not None:  # where the text confirms its label, it may quote passages in other languages
+        found = found.where(F.col("lang_bits") <= most * F.when(F.col("lang") == F.col("lang_pred"), 1.5).otherwise(1.0))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -160,6 +160,22 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
     return tuple(out)
 
 
+def most_bits(labelled: DataFrame, text: str = "text", lang: str = "lang", margin: float = 1.5) -> float | None:
+    """The bits per letter above which a text is in none of the labelled languages.
+
+    Four fifths of the distinct texts teach the languages and the others are measured. The limit is
+    ``margin`` times what 99 % of a language's texts stay under, for the language that needs most. It
+    is None where no text is left to measure.
+    """
+    by_hash = F.xxhash64(F.col(text), F.lit("measured"))
+    measured = F.pmod(by_hash, F.lit(5)) == 0
+    rows = labelled.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"), by_hash.alias("hash"), measured.alias("measured"))
+    found = identify_language(rows.where("measured"), language_samples(rows.where("not measured")), keep=["lang", "hash"]).where("lang_pred = lang")
+    distinct = found.groupBy("lang", "hash").agg(F.min("lang_bits").alias("bits"))
+    usual = distinct.groupBy("lang").agg(F.percentile_approx("bits", 0.99).alias("bits")).agg(F.max("bits")).first()[0]
+    return None if usual is None else margin * usual
+
+
 def identify_language(docs: DataFrame, samples: tuple[tuple[str, bytes], ...], text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``lang_pred``, ``lang_score`` (0 to 1: its share of all languages' likelihoods) and
     ``lang_bits`` (bits per letter under that language).
