@@ -20,9 +20,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text fits no known language, or none better than the others; fill in missing labels.
 
-    The labelled documents teach the languages.
+    The labelled documents teach the languages. If none has a label, every document with a letter stays, unlabelled.
     """
     samples = language.language_samples(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_language(docs, samples).where(f"lang_pred != '{language.UNKNOWN}' and lang_score >= 0.5")
     most = language.most_bits(docs)
     if most is not None:  # where the text confirms its label, it may quote passages in other languages
