@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.llm import bpe, compression, language, minhash, packing, quality, secrets, sharding, vectors, warc
+from tableprep.llm import alignment, bpe, compression, infill, language, minhash, neighbours, packing, quality, secrets, sharding, vectors, warc
 from tableprep.session import new_run_dir
 from tableprep.sources.tables import read_table
 
@@ -94,3 +94,26 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups among all documents."""
     return minhash.text_duplicates(text_of(spark, sf_dir))
+
+
+def document_infills(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents rearranged to train filling in the middle, and restored from the result, as digests."""
+    moved = infill.fill_in_middle(text_of(spark, sf_dir), keep=["doc_id"])
+    return infill.restore_texts(moved, keep=[c for c in moved.columns if c != "infill_text"]).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.col("infill_sha256").alias("output_sha256"), "restored_sha256")
+
+
+def document_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in two vocabularies, with how well and how often their tokens match each other."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(text_of(spark, sf_dir), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", keep=["doc_id"]).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document by its nearest labelled neighbours, learned from four fifths of the labels."""
+    docs = text_of(spark, sf_dir).withColumn("held_out", F.coalesce(id_remainder(5) == 0, F.lit(False)))
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
+    model = neighbours.fit_neighbours(docs, docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    return neighbours.score_quality(docs, model, keep=["doc_id", "held_out"]).select(
+        "doc_id", "held_out", F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))

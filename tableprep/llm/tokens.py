@@ -9,7 +9,7 @@ import os
 import numpy as np
 import pyarrow as pa
 
-from tableprep.llm.words import binaries, flat, spaced_words, take
+from tableprep.llm.words import SPACE, binaries, flat, spaced_words, take
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -26,8 +26,8 @@ class ByteLevelTokens:
     """Encodes with the vocabulary file at ``path``, once per distinct word of a batch.
 
     Words of ASCII and Latin letters go through ``tiktoken`` in one call, which gives the ids of
-    the ``tokenizers`` library several times faster. Words with any other character, or with the
-    start of a special token, go through that library itself.
+    the ``tokenizers`` library several times faster. Words with any other character, with white
+    space at their end or with the start of a special token go through that library itself.
     """
 
     def __init__(self, path: str):
@@ -59,6 +59,7 @@ class ByteLevelTokens:
         slow = seen[offsets[1:]] > seen[offsets[:-1]]
         first = data[np.minimum(offsets[:-1], max(len(data) - 1, 0))] if len(data) else data
         slow |= first > 0x20  # the first word of a text: behind another piece it would merge with it
+        slow |= SPACE[data[np.maximum(offsets[1:], 1) - 1]] if len(data) else False  # white space at a text's end: it would merge with the next piece's
         plain = np.flatnonzero(~slow)
         out: list = [b""] * len(distinct)
         joined, ends = flat(distinct.take(pa.array(plain)))

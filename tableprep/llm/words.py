@@ -88,16 +88,17 @@ def words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, pa.Array, n
     return *encode(binaries(letters, np.concatenate([[0], np.cumsum(lengths)]))), bounds
 
 
-def spaced_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+def spaced_words(texts: pa.Array, before: np.ndarray = SPACE) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Like ``words``, but each piece is a word with the white space before it, so the pieces
     make up the whole text.
 
     Byte-level BPE vocabularies never merge a character with white space after it. A cut is made
     only after a character that is surely no white space (ASCII, or a Latin letter of two bytes),
-    so every piece has the tokens that it has within the text.
+    so every piece has the tokens that it has within the text. ``before`` marks the bytes before which
+    a cut may be made.
     """
     data, offsets = flat(texts)
-    space = SPACE[data]
+    space = before[data]
     solid = (data > 0x20) & (data < 0x7F)
     solid[1:] |= (data[1:] >= 0x80) & (data[:-1] == 0xC3)
     cut = np.zeros(len(data), bool)
@@ -133,11 +134,13 @@ def hashes(pieces: pa.Array, seed: int = 0) -> np.ndarray:
     return mix(total[offsets[1:]] - total[offsets[:-1]] + lengths.astype(np.uint64))
 
 
-def derive(df: DataFrame, column: str, compute: Callable[[pa.Array], list], fields: str, keep: list[str] | None = None) -> DataFrame:
-    """Add columns that ``compute`` makes from ``column``, a whole batch of texts at a time.
+def derive_rows(df: DataFrame, column: str, compute: Callable[[pa.RecordBatch], list], fields: str, keep: list[str] | None = None,
+                also: list[str] | None = None) -> DataFrame:
+    """Add columns that ``compute`` makes from batches holding some megabytes of ``column``.
 
     ``fields`` declares the new columns as DDL; each replaces an input column of its name. Only the
-    columns in ``keep`` (all by default) come back, so a text need not travel back from Python.
+    columns in ``keep`` (all by default) come back, so a text need not travel back from Python;
+    ``compute`` also sees those in ``also``.
     """
     added = StructType.fromDDL(fields)
     keep = [c for c in (df.columns if keep is None else keep) if c.lower() not in {n.lower() for n in added.names}]
@@ -146,7 +149,12 @@ def derive(df: DataFrame, column: str, compute: Callable[[pa.Array], list], fiel
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, column):
-            new = [(x if isinstance(x, pa.Array) else pa.array(x)).cast(kind) for x, kind in zip(compute(batch.column(column)), kinds)]
+            new = [(x if isinstance(x, pa.Array) else pa.array(x)).cast(kind) for x, kind in zip(compute(batch), kinds)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *new], names=schema.names)
 
-    return df.select(*dict.fromkeys([*keep, column])).mapInArrow(run, schema)
+    return df.select(*dict.fromkeys([*keep, column, *(also or [])])).mapInArrow(run, schema)
+
+
+def derive(df: DataFrame, column: str, compute: Callable[[pa.Array], list], fields: str, keep: list[str] | None = None) -> DataFrame:
+    """``derive_rows`` for columns that depend on ``column`` alone."""
+    return derive_rows(df, column, lambda batch: compute(batch.column(column)), fields, keep)
