@@ -28,7 +28,7 @@ from tableprep.llm.words import SPACE, binaries, derive, flat, slices, spaced_wo
 from tableprep.session import new_run_dir
 from tableprep.sources.tables import write_table
 
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 8_000_000
 SPACE_MARK = "▁"
 CUTS = np.zeros(256, bool)
 CUTS[[0x20, 0x09, 0x0A]] = True  # no token runs from another character into these; some end in a carriage return

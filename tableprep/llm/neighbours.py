@@ -107,19 +107,21 @@ def text_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
     return found[:-1], int(found[-1])
 
 
-def fit_neighbours(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "quality", examples: int = 4000, dimensions: int = 64,
-                   nearest: int = 9, run_dir: str | None = None) -> Neighbours:
-    """Learn from ``labelled`` (texts with a label from 0 to 1); term weights come from all of ``docs``.
+def fit_neighbours(docs: DataFrame, labels: DataFrame, row_id: str = "doc_id", text: str = "text", label: str = "quality", examples: int = 4000,
+                   dimensions: int = 64, nearest: int = 9, run_dir: str | None = None) -> Neighbours:
+    """Learn from the texts of ``docs`` that ``labels`` (``row_id``, a label from 0 to 1) names; term weights come from all of ``docs``.
 
     At most ``examples`` distinct texts are used, those with the smallest hash; equal texts are one example
-    with their mean label. Rows without a text or label teach nothing.
+    with their mean label. Rows without an id, text or label teach nothing. Only ids and hashes are shuffled.
     """
     run = new_run_dir(docs.sparkSession, "neighbours", run_dir)
     frequency, size = text_frequencies(docs, text)
-    known = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.sha2(text, 256).alias("same"), F.col(text).alias("text"), F.col(label).cast("double").alias("label"))
-    chosen = known.groupBy("same").agg(F.avg("label").alias("label")).orderBy("same").limit(examples)
+    named = docs.where(F.col(text).isNotNull()).select(F.col(row_id).alias("row_id"), F.sha2(text, 256).alias("same"))
+    known = named.join(labels.where(F.col(label).isNotNull()).select(F.col(row_id).alias("row_id"), F.col(label).cast("double").alias("label")), "row_id")
+    chosen = known.groupBy("same").agg(F.min("row_id").alias("first_id"), F.avg("label").alias("label")).orderBy("same").limit(examples)
     chosen = write_table(chosen, f"{run}/chosen")  # a bounded table, so it can be broadcast
-    texts = known.select("same", "text").join(F.broadcast(chosen), "same").dropDuplicates(["same"])
+    texts = docs.select(F.col(row_id).alias("first_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "first_id")
+    texts = texts.where(F.sha2("text", 256) == F.col("same")).dropDuplicates(["same"])
 
     def sparse(texts: pa.Array) -> list:
         rows = [(np.flatnonzero(c), c) for counts in term_counts(texts) for c in counts]

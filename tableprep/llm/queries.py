@@ -113,7 +113,6 @@ def document_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of every document by its nearest labelled neighbours, learned from four fifths of the labels."""
     docs = text_of(spark, sf_dir).withColumn("held_out", F.coalesce(id_remainder(5) == 0, F.lit(False)))
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = neighbours.fit_neighbours(docs, docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = neighbours.fit_neighbours(docs, read_table(spark, sf_dir, "labels").where(id_remainder(5) != 0))
     return neighbours.score_quality(docs, model, keep=["doc_id", "held_out"]).select(
         "doc_id", "held_out", F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))

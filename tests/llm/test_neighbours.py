@@ -33,8 +33,8 @@ def test_held_out_texts_get_their_label(spark):
 def test_votes_equal_a_search_one_by_one(spark):
     rnd = random.Random(4)
     texts = [made_up(rnd, i % 2 > 0) for i in range(60)]
-    docs = spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "text string, quality int")
-    model = neighbours.fit_neighbours(docs, docs.limit(40), nearest=3)
+    docs = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(texts)], "doc_id long, text string, quality int")
+    model = neighbours.fit_neighbours(docs, docs.where("doc_id < 40"), nearest=3)
     scores = model.score(pa.array(texts))
     for text, score in zip(texts, scores):
         (counts,) = neighbours.term_counts(pa.array([text]))
@@ -43,10 +43,11 @@ def test_votes_equal_a_search_one_by_one(spark):
 
 
 def test_copies_are_one_example_and_no_example_is_needed(spark):
-    docs = spark.createDataFrame([("same text", 0), ("same text", 1), ("same text", 1), ("same text", 1), ("other", None)], "text string, quality int")
+    docs = spark.createDataFrame([(1, "same text", 0), (2, "same text", 1), (3, "same text", 1), (3, "same text", 1), (4, "other", None), (None, "lost", 0)],
+                                 "doc_id long, text string, quality int")
     model = neighbours.fit_neighbours(docs, docs)
-    assert model.labels.tolist() == [0.75]
-    assert neighbours.score_quality(docs, model).where("text = 'same text'").first().quality_score == pytest.approx(0.75)
+    assert model.labels.tolist() == [5 / 6]  # the repeated id meets its label twice for each row
+    assert neighbours.score_quality(docs, model).where("text = 'same text'").first().quality_score == pytest.approx(5 / 6)
     nothing = docs.limit(0)
     assert {r.quality_score for r in neighbours.score_quality(docs, neighbours.fit_neighbours(docs, nothing)).collect()} == {0.5}
     assert neighbours.score_quality(nothing, neighbours.fit_neighbours(nothing, nothing)).count() == 0
