@@ -1,9 +1,8 @@
 """Incremental layoff reports: merge the report feed into the cleaned staging table.
 
 The feed redelivers reports (rows sharing a feed_id are identical copies). A merge adds one
-row per feed_id to the raw rounds and re-runs the seven cleaning steps over the combined bag, so
-a feed round equal to an existing round is kept once and feed rows can give or receive an
-industry. The merged feed ids are recorded beside the staging table.
+row per feed_id to the rounds and cleans the companies that it touches again, so a feed round
+equal to an existing round is kept once and feed rows can give or receive an industry.
 """
 
 from __future__ import annotations
@@ -12,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.text import trim_spaces
-from tableprep.operators.clean import deduplicate
-from tableprep.plans.layoffs import clean_layoffs, load_layoffs
+from tableprep.operators.clean import deduplicate, trim_strings
+from tableprep.plans.layoffs import drop_unreported, fill_industry, load_layoffs, respell
 from tableprep.schemas import LAYOFF_COLUMNS, LAYOFF_FEED_SCHEMA
 from tableprep.session import new_run_dir
-from tableprep.sources.tables import read_table, register_view, write_version
+from tableprep.sources.buckets import BucketedTables
+from tableprep.sources.tables import read_table, register_view
 
 
 def load_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,24 +29,24 @@ def unique_reports(feed: DataFrame) -> DataFrame:
     return deduplicate(feed, ["feed_id"])
 
 
-def merge_feed(raw: DataFrame, feed: DataFrame) -> DataFrame:
-    """Cleaned staging rows of the raw rounds plus one row per feed report."""
-    combined = raw.select(*LAYOFF_COLUMNS).unionByName(unique_reports(feed).select(*LAYOFF_COLUMNS))
-    return clean_layoffs(combined)
+def clean_unique(unique: DataFrame) -> DataFrame:
+    """Cleaning from its third step on, for rows that are trimmed and unique already."""
+    return drop_unreported(fill_industry(respell(unique))).select(*LAYOFF_COLUMNS)
 
 
 def layoffs_feed_merge(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
     """Merge the feed into ``layoffs_staging`` without double counting.
 
-    Writes the merged staging table and ``merged_feed_ids`` in the run folder and registers the
-    view ``layoffs_staging``. Rerunning with the same ``run_dir`` after a stop finds both tables
-    committed and adds nothing twice; with new reports in the feed it writes new versions.
+    A round's repeats and the peers that can give it an industry have its company. So the tables are kept
+    in buckets of the company, and new reports lead to new content for their companies' buckets only.
+    The first run with a ``run_dir`` takes in the raw rounds; later ones take in reports that are new in
+    the feed. The merged feed ids are recorded with each merge, and a merge that stopped is done again
+    from its start, so no report counts twice. Registers the view ``layoffs_staging``.
     """
-    run = new_run_dir(spark, "layoffs_feed_merge", run_dir)
-    feed = load_feed(spark, source_dir)
-    staging = write_version(merge_feed(load_layoffs(spark, source_dir), feed), f"{run}/layoffs_staging")
-    write_version(unique_reports(feed).select("feed_id", "received_at"), f"{run}/merged_feed_ids")
-    return register_view(staging, "layoffs_staging")
+    tables = BucketedTables(spark, f"{new_run_dir(spark, 'layoffs_feed_merge', run_dir)}/layoffs", "company")
+    tables.merge(trim_strings(unique_reports(load_feed(spark, source_dir))), "feed_id", deduplicate, {"layoffs_staging": clean_unique},
+                 start=trim_strings(load_layoffs(spark, source_dir)))
+    return register_view(tables.read("layoffs_staging"), "layoffs_staging")
 
 
 BURST_GAP_DAYS = 14

@@ -14,9 +14,10 @@ from tableprep.operators.sequence import latest_per_key, number_and_next, prior_
 from tableprep.plans.gym import (
     BUILDERS, MEMBER_DATA_COLUMNS, load_gym, member_expressions, unique_members,
 )
-from tableprep.schemas import GYM_CHANGES_SCHEMA, GYM_COLUMNS, GYM_MEMBER_COLUMNS
+from tableprep.schemas import GYM_CHANGES_SCHEMA, GYM_MEMBER_COLUMNS
 from tableprep.session import new_run_dir
-from tableprep.sources.tables import read_table, write_version
+from tableprep.sources.buckets import BucketedTables
+from tableprep.sources.tables import read_table
 
 
 def load_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,19 +25,19 @@ def load_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "gym_changes", GYM_CHANGES_SCHEMA)
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The winning change of each non-NULL member id: greatest changed_at, then change_id."""
-    return latest_per_key(changes.where(F.col("id").isNotNull()), ["id"], ["changed_at", "change_id"],
-                          ["op"] + GYM_MEMBER_COLUMNS)
+CHANGE_ORDER = ["changed_at", "change_id"]
+VERSION_COLUMNS = ["id", *CHANGE_ORDER, "op", *GYM_MEMBER_COLUMNS]
 
 
-def apply_changes(gym: DataFrame, changes: DataFrame) -> DataFrame:
-    """Current raw member images after the change log: export rows of unchanged members plus
-    the upserted images; deleted members are absent. Columns as in the raw export."""
-    latest = latest_changes(changes)
-    unchanged = unique_members(gym).join(latest.select("id"), "id", "left_anti")
-    upserted = latest.where(F.col("op") == "upsert").select(*GYM_COLUMNS)
-    return unchanged.select(*GYM_COLUMNS).unionByName(upserted)
+def initial_versions(gym: DataFrame) -> DataFrame:
+    """The export's members with a unique id, as versions older than every change."""
+    return unique_members(gym).withColumns({
+        "changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long"), "op": F.lit("initial")}).select(*VERSION_COLUMNS)
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Each member's newest version, deletes included: an older change that comes later can't undo them."""
+    return latest_per_key(versions, ["id"], CHANGE_ORDER, ["op", *GYM_MEMBER_COLUMNS]).select(*VERSION_COLUMNS)
 
 
 def change_audit(gym: DataFrame, changes: DataFrame) -> DataFrame:
@@ -64,21 +65,14 @@ def change_audit(gym: DataFrame, changes: DataFrame) -> DataFrame:
 HISTORY_COLUMNS = ["ID", "version", "op", "valid_from", "valid_to"] + MEMBER_DATA_COLUMNS[1:]
 
 
-def version_history(gym: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every version of each member: the export row (if the id is unique there) as version 1,
-    then one version per change in (changed_at, change_id) order, each valid until the next.
+def number_versions(versions: DataFrame) -> DataFrame:
+    """Every version of each member in (changed_at, change_id) order, each valid until the next.
 
     Versions are numbered per (member, day of change) in parallel with a carry-in per day, so a
     member with a very long change log is not sorted in a single task.
     """
-    initial = unique_members(gym).select(
-        F.col("id"), F.lit("initial").alias("op"), F.lit(None).cast("timestamp").alias("valid_from"),
-        F.lit(None).cast("long").alias("change_id"), *GYM_MEMBER_COLUMNS)
-    logged = changes.where(F.col("id").isNotNull()).select(
-        "id", "op", F.col("changed_at").alias("valid_from"), "change_id", *GYM_MEMBER_COLUMNS)
-    versions = initial.unionByName(logged)
-    numbered = number_and_next(versions, ["id"], F.to_date("valid_from"), ["valid_from", "change_id"], "valid_from",
-                               "version", "valid_to")
+    numbered = number_and_next(versions.withColumnRenamed("changed_at", "valid_from"), ["id"], F.to_date("valid_from"), ["valid_from", "change_id"],
+                               "valid_from", "version", "valid_to")
     present = F.col("op") != "delete"
     members = [F.when(present, expr).alias(name) for name, expr in member_expressions().items() if name != "ID"]
     return numbered.select(F.col("id").alias("ID"), F.col("version").cast("int").alias("version"), "op", "valid_from", "valid_to", *members)
@@ -91,23 +85,31 @@ def gym_changes_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return change_audit(load_gym(spark, source_dir), load_changes(spark, source_dir))
 
 
+def known_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_changes(spark, source_dir).where(F.col("id").isNotNull())
+
+
 def gym_member_upsert(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
     """Apply the change log to the member tables and return the merged MemberData.
 
-    The merged raw member images are written once as ``gym_current``; MemberData, dim_Days,
-    dim_Lessons and dim_Drinks are then rebuilt from them, so deletes and upserts reach all
-    four tables. The result depends only on the newest change per member, so applying the
-    same changes again leaves the tables unchanged.
+    MemberData, dim_Days, dim_Lessons and dim_Drinks are kept in buckets of the member id. A run with the
+    same ``run_dir`` applies the changes that are new in the log and writes only their members' buckets,
+    in all four tables. Applying the same changes again leaves the tables unchanged.
     """
-    run = new_run_dir(spark, "gym_member_upsert", run_dir)
-    current = write_version(apply_changes(load_gym(spark, source_dir), load_changes(spark, source_dir)),
-                          f"{run}/gym_current")
-    tables = {name: write_version(build(current), f"{run}/{name}") for name, build in BUILDERS.items()}
-    return tables["MemberData"]
+    tables = BucketedTables(spark, f"{new_run_dir(spark, 'gym_member_upsert', run_dir)}/members", "id")
+    tables.merge(known_changes(spark, source_dir), "change_id", newest_versions,
+                 {name: lambda state, build=build: build(state.where("op != 'delete'")) for name, build in BUILDERS.items()},
+                 start=initial_versions(load_gym(spark, source_dir)))
+    return tables.read("MemberData")
 
 
 def member_history(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Every version of each member with its validity period, written as table member_history."""
-    run = new_run_dir(spark, "member_history", run_dir)
-    history = version_history(load_gym(spark, source_dir), load_changes(spark, source_dir))
-    return write_version(history, f"{run}/member_history")
+    """Every version of each member with its validity period, kept as table ``member_history``.
+
+    A run with the same ``run_dir`` adds the versions of new changes and closes open ones; members
+    in other buckets of the id are not written again.
+    """
+    tables = BucketedTables(spark, f"{new_run_dir(spark, 'member_history', run_dir)}/members", "id")
+    tables.merge(known_changes(spark, source_dir), "change_id", lambda versions: versions, {"member_history": number_versions},
+                 start=initial_versions(load_gym(spark, source_dir)))
+    return tables.read("member_history")

@@ -70,12 +70,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def input_state(df: DataFrame) -> str:
-    """A digest of the files that ``df`` reads, their lengths and times: it changes with new data."""
-    digest = hashlib.md5()
-    for name in sorted(df.inputFiles()):
+    """A digest of the folders that ``df`` reads, their files' lengths and times: it changes with new data."""
+    names, folders = set(df.inputFiles()), {}
+    for name in names:
         path, fs = hadoop_path(df.sparkSession, name)
-        status = fs.getFileStatus(path)
-        digest.update(f"{name} {status.getLen()} {status.getModificationTime()}\n".encode())
+        folders.setdefault(path.getParent().toString(), fs)
+    digest = hashlib.md5()
+    for folder, fs in sorted(folders.items()):
+        path, _ = hadoop_path(df.sparkSession, folder)  # one call for each folder, not for each file
+        for status in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
+            digest.update(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}\n".encode())
     return digest.hexdigest()
 
 
