@@ -10,7 +10,8 @@ that a file is read by one task; ``write_csv`` therefore bounds the rows of a fi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tableprep.sources.tables import write_table
 
@@ -56,3 +57,21 @@ def land_csv(spark: SparkSession, path: str, schema: StructType, table: str, nul
     table then stays without a completed write.
     """
     return write_table(read_csv(spark, path, schema, null_value), table)
+
+
+def land_csv_setting_aside(spark: SparkSession, path: str, schema: StructType, run: str, null_value: str = NULL_MARKER) -> tuple[DataFrame, DataFrame]:
+    """Load the sound records of a CSV folder although others are malformed.
+
+    A record is bad if its number of fields differs from the schema's or a value does not fit its column's
+    type. Sound records become table ``loaded`` in the folder ``run``. Bad ones become table ``set_aside``,
+    with their text as it stands in the file (``bad_record``) and that file (``source_file``). Both tables
+    are returned; together they have one row per record. A header whose names differ from the schema's
+    fails the load.
+    """
+    with_text = StructType([*schema.fields, StructField("bad_record", StringType())])
+    read = (spark.read.schema(with_text).options(**_options(null_value)).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "bad_record").option("enforceSchema", "false").csv(path))
+    # Spark parses only the columns that a query uses, so all of them are written before records are told apart.
+    parsed = write_table(read.select("*", F.col("_metadata.file_path").alias("source_file")), f"{run}/parsed")
+    loaded = write_table(parsed.where("bad_record IS NULL").select(*schema.fieldNames()), f"{run}/loaded")
+    return loaded, write_table(parsed.where("bad_record IS NOT NULL").select("bad_record", "source_file"), f"{run}/set_aside")
