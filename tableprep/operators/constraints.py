@@ -75,6 +75,17 @@ def check_primary_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return counts.where(any_null | (F.col("n_rows") > 1))
 
 
+def prune_to_keys(df: DataFrame, batch: DataFrame, keys: list[str], slots: int = 1 << 20) -> DataFrame:
+    """The rows of ``df`` whose key may be in ``batch``: all whose key is, and few others.
+
+    Makes a small batch meet a large table without shuffling the table: keys are hashed to ``slots`` numbers, and
+    those that the batch uses are broadcast, at most one long for each slot, whatever the size of the batch. Rows
+    are dropped where they are read. An exact join on the keys, which must have equal types, follows.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).alias("__slot")
+    return df.withColumn("__slot", slot).join(F.broadcast(batch.select(slot).distinct()), "__slot", "left_semi").drop("__slot")
+
+
 def check_columns(df: DataFrame, rules: list[ColumnRule]) -> DataFrame:
     """One row per rule: column_name, rule, n_rows breaking it (0 included). One pass."""
     counts = df.agg(*[F.count_if(r.broken()).alias(f"__r{i}") for i, r in enumerate(rules)])

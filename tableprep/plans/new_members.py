@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.operators.constraints import cast_to_declared
+from tableprep.operators.constraints import cast_to_declared, prune_to_keys
 from tableprep.plans.gym import BUILDERS, TARGETS, load_gym, load_with_quarantine
 from tableprep.plans.members import load_changes
 from tableprep.session import new_run_dir
@@ -22,10 +22,12 @@ from tableprep.sources.tables import append_rows, read_written, stage_copy, writ
 def mark_known_ids(batch: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Add ``__copies`` (batch rows with the row's id) and ``__held_by`` (names of the tables that hold it).
 
-    Ids are counted before they are joined, and rows without an id skip the join.
+    Ids are counted before they are joined, and rows without an id skip the join. The tables' rows are reduced to
+    those whose id may be in the batch before anything is shuffled, so the work follows the batch and not the tables.
     """
     held = reduce(DataFrame.unionByName, [
         t.select(F.col("ID").alias("id"), F.lit(name).alias("name"), F.lit(0).alias("n")) for name, t in tables.items()])
+    held = prune_to_keys(held, batch, ["id"])
     offered = batch.select("id", F.lit(None).cast("string").alias("name"), F.lit(1).alias("n"))
     known = (held.unionByName(offered).where(F.col("id").isNotNull()).groupBy("id")
              .agg(F.sum("n").alias("__copies"), F.collect_set("name").alias("__held_by"))
