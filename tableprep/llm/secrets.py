@@ -34,11 +34,12 @@ RULES = {
     "web_token": (1, r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", 0, 1),
     "code_host_token": (1, r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 1),
 }
-LEDGER = "blob string, scanned array<string>, kind string, start long, end long"
+LEDGER = "blob string, scanned array<string>, rule string, start long, end long"
 
 
 def rule_key(kind: str) -> str:
-    return f"{kind}@{RULES[kind][0]}"
+    """The rule and its version, as the ledger names what was scanned and what was found."""
+    return f"{kind}-v{RULES[kind][0]}"
 
 
 def matches(text: Column, kind: str) -> Column:
@@ -48,7 +49,7 @@ def matches(text: Column, kind: str) -> Column:
     value = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     zipped = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.transform(found, F.length).alias("match"),
                           F.transform(value, F.length).alias("value"))
-    return F.when(text.rlike(pattern), F.struct(F.lit(kind).alias("kind"), zipped.alias("parts")))
+    return F.when(text.rlike(pattern), F.struct(F.lit(rule_key(kind)).alias("rule"), zipped.alias("parts")))
 
 
 def addressed(versions: DataFrame, text: str = "text") -> DataFrame:
@@ -60,14 +61,14 @@ def scan_blobs(blobs: DataFrame) -> DataFrame:
     """Ledger rows for (``blob``, ``text``, ``todo``: keys of the rules to apply): one that names the
     rules, and one for each finding."""
     hits = [F.when(F.array_contains("todo", rule_key(kind)), matches(F.col("text"), kind)) for kind in RULES]
-    done = F.struct(F.lit(None).cast("string").alias("kind"), F.array(F.struct(*(F.lit(0).alias(c) for c in ("gap", "match", "value")))).alias("parts"))
+    done = F.struct(F.lit(None).cast("string").alias("rule"), F.array(F.struct(*(F.lit(0).alias(c) for c in ("gap", "match", "value")))).alias("parts"))
     rows = blobs.select("blob", "todo", F.explode(F.filter(F.array(done, *hits), lambda x: x.isNotNull())).alias("hit"))
-    parts = rows.select("blob", F.when(F.col("hit.kind").isNull(), F.col("todo")).alias("scanned"), "hit.kind", F.posexplode("hit.parts").alias("nth", "part"))
-    in_text = Window.partitionBy("blob", "kind").orderBy("nth")
+    parts = rows.select("blob", F.when(F.col("hit.rule").isNull(), F.col("todo")).alias("scanned"), "hit.rule", F.posexplode("hit.parts").alias("nth", "part"))
+    in_text = Window.partitionBy("blob", "rule").orderBy("nth")
     end = F.sum(F.col("part.gap") + F.coalesce("part.match", F.lit(0))).over(in_text)
-    least = F.coalesce(*(F.when(F.col("kind") == kind, RULES[kind][3]) for kind in RULES))
-    return (parts.withColumn("end", end.cast("long")).where(F.col("kind").isNull() | (F.col("part.value") >= least))
-            .select("blob", "scanned", "kind", (F.col("end") - F.col("part.match")).alias("start"), "end"))
+    least = F.coalesce(*(F.when(F.col("rule") == rule_key(kind), RULES[kind][3]) for kind in RULES))
+    return (parts.withColumn("end", end.cast("long")).where(F.col("rule").isNull() | (F.col("part.value") >= least))
+            .select("blob", "scanned", "rule", (F.col("end") - F.col("part.match")).alias("start"), "end"))
 
 
 def scan_versions(versions: DataFrame, ledger: str, text: str = "text") -> DataFrame:
@@ -78,7 +79,8 @@ def scan_versions(versions: DataFrame, ledger: str, text: str = "text") -> DataF
     ``blob`` (SHA-256 of the text) and ``spans``, an array of (start, rank, end, kind, before) by start
     and then by the order of ``RULES``. Positions count code points from 0 and ends are exclusive;
     ``before`` is the furthest end of the spans in front. Null texts are empty texts, repeated texts
-    are scanned once, and an empty table adds nothing.
+    are scanned once, and an empty table adds nothing. What earlier versions of a rule or removed rules
+    found stays in the ledger, but is not returned.
     """
     spark = versions.sparkSession
     blobs = addressed(versions.select(F.col(text).alias("text"))).dropDuplicates(["blob"])
@@ -91,9 +93,10 @@ def scan_versions(versions: DataFrame, ledger: str, text: str = "text") -> DataF
     else:
         blobs = blobs.withColumn("todo", rules)
     scan_blobs(blobs).write.parquet(f"{ledger}/run-{uuid.uuid4().hex}")
-    rank = F.coalesce(*(F.when(F.col("kind") == kind, i) for i, kind in enumerate(RULES)))
-    found = spark.read.schema(LEDGER).parquet(f"{ledger}/run-*").where("kind is not null")
-    found = found.groupBy("blob", "start", rank.alias("rank"), "kind").agg(F.max("end").alias("end"))  # a rule's later version may find more of a secret
+    rank = F.coalesce(*(F.when(F.col("rule") == rule_key(kind), i) for i, kind in enumerate(RULES)))
+    found = spark.read.schema(LEDGER).parquet(f"{ledger}/run-*").where(F.col("rule").isin([rule_key(kind) for kind in RULES]))
+    kind = F.element_at(F.array(*map(F.lit, RULES)), rank + 1).alias("kind")
+    found = found.select("blob", "start", rank.alias("rank"), kind, "end").distinct()  # runs at the same time may find a secret twice
     before = F.max("end").over(Window.partitionBy("blob").orderBy("start", "rank", "end").rowsBetween(Window.unboundedPreceding, -1))
     spans = F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind", "before")))
     return found.withColumn("before", F.coalesce(before, F.lit(0))).groupBy("blob").agg(spans.alias("spans"))

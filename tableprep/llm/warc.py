@@ -98,7 +98,8 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
     Of pages with equal payloads of at least ``least`` bytes, the one with the largest id is a response
     and the others are revisits that refer to it; all other pages are responses. A null text is an
-    empty payload, a null url an empty one, and repeated rows have a record each.
+    empty payload, a null url an empty one, and repeated rows have a record each. A page without an id
+    has a record without one, which nothing refers to.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
@@ -148,7 +149,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                         gz = zlib.compressobj(wbits=31)
                         member = gz.compress(whole) + gz.flush()
                         out.write(member)
-                        rows.append({"archive": name, "offset": at, "length": len(member), "record_id": head["warc-record-id"][len("<urn:record:"):-1], "record_type": head["warc-type"]})
+                        rows.append({"archive": name, "offset": at, "length": len(member), "record_id": head["warc-record-id"][len("<urn:record:"):-1] or None, "record_type": head["warc-type"]})
                         index.write(json.dumps(rows[-1]).encode() + b"\n")
                         at += len(member)
                         if len(rows) >= 10_000:
