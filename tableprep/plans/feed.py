@@ -30,8 +30,8 @@ def unique_reports(feed: DataFrame) -> DataFrame:
 
 
 def clean_unique(unique: DataFrame) -> DataFrame:
-    """Cleaning from its third step on, for rows that are trimmed and unique already."""
-    return drop_unreported(fill_industry(respell(unique))).select(*LAYOFF_COLUMNS)
+    """Cleaning from its third step on, for rows that are trimmed and unique already. Further columns stay."""
+    return drop_unreported(fill_industry(respell(unique)))
 
 
 def layoffs_feed_merge(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def layoffs_feed_merge(spark: SparkSession, source_dir: str, run_dir: str | None
     from its start, so no report counts twice. Registers the view ``layoffs_staging``.
     """
     tables = BucketedTables(spark, f"{new_run_dir(spark, 'layoffs_feed_merge', run_dir)}/layoffs", "company")
-    tables.merge(trim_strings(unique_reports(load_feed(spark, source_dir))), "feed_id", deduplicate, {"layoffs_staging": clean_unique},
+    tables.merge(trim_strings(unique_reports(load_feed(spark, source_dir))), "feed_id", tables.unique, {"layoffs_staging": clean_unique},
                  start=trim_strings(load_layoffs(spark, source_dir)))
     return register_view(tables.read("layoffs_staging"), "layoffs_staging")
 

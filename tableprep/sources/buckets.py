@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tableprep.sources.tables import hadoop_path, read_written, write_table
 
 BUCKET = "key_bucket"
+SHARE = "bucket_share"
 BUCKETS = 32
 PARTS = 16  # with rows in more merges than this, the next merge writes all buckets anew
 SPREAD = 8  # tasks that write a bucket, so that a key with very many rows is not written by one
@@ -65,7 +66,8 @@ class BucketedTables:
         """Take in the rows of ``arrived`` whose ``row_id`` was in no earlier merge; returns the buckets written.
 
         ``combine`` makes the new state of some buckets from one frame with their old state and the new
-        rows; ``others`` make the other tables from the new state. The first merge begins with ``start``,
+        rows; ``others`` make the other tables from the new state, which has its bucket as a further column.
+        If they keep that column, their rows are written where they lie, without another shuffle. The first merge begins with ``start``,
         whose columns are those of the state before ``combine``. Without new rows nothing is written.
         """
         done = self.merges()
@@ -82,15 +84,24 @@ class BucketedTables:
         old = self.read("state", changed) if done else start
         self.write(combine(old.unionByName(batch.select(*old.columns))), folder, "state")
         for name, build in others.items():
-            self.write(build(self.part(folder, "state").drop(BUCKET)), folder, name)
+            self.write(build(self.part(folder, "state")), folder, name)
         write_table(batch.select(row_id).distinct(), f"{folder}/ids")
         write_table(self.spark.createDataFrame([(b,) for b in changed], f"{BUCKET} int"), f"{folder}/changed")  # its end completes the merge
         return changed
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt out by their bucket and, within it, by their content."""
+        share = F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).alias(SHARE)
+        return rows.select("*", self.bucket().alias(BUCKET), share).repartition(BUCKET, SHARE)
+
+    def unique(self, rows: DataFrame) -> DataFrame:
+        """One of each set of equal rows, found where they are written: one shuffle serves both."""
+        return self.placed(rows).dropDuplicates()
+
     def write(self, rows: DataFrame, folder: str, table: str) -> None:
-        spread = F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD))
-        rows.limit(0).write.parquet(f"{folder}/{table}-columns")  # a table without rows has no file that tells its columns
-        rows.withColumn(BUCKET, self.bucket()).repartition(BUCKET, spread).write.partitionBy(BUCKET).parquet(f"{folder}/{table}")
+        rows = (rows if BUCKET in rows.columns else self.placed(rows)).drop(SHARE)
+        rows.drop(BUCKET).limit(0).write.parquet(f"{folder}/{table}-columns")  # a table without rows has no file that tells its columns
+        rows.write.partitionBy(BUCKET).parquet(f"{folder}/{table}")
 
     def part(self, folder: str, table: str) -> DataFrame:
         """What one merge wrote of a table."""

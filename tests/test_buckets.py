@@ -50,3 +50,11 @@ def test_unfinished_merges_count_for_nothing_and_many_parts_become_one(spark, sc
         add([(i, "abcdefgh"[i - 1], i)])
     assert_same_bag(rows_of(tables.read("sums")), [("a", 2), (None, 5), *[("abcdefgh"[i - 1], i) for i in range(4, 9)]])
     assert len(tables.sources()) <= 3 and add([(8, "h", 8)]) == []
+
+
+def test_unique_rows_are_shuffled_once_and_lie_where_they_are_written(spark, scratch):
+    tables = BucketedTables(spark, f"{scratch}/t", "k", 4)
+    got = tables.unique(spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), (None, None), (None, None)], "k string, n long"))
+    assert_same_bag(rows_of(got.select("k", "n")), [("a", 1), ("b", 1), (None, None)])
+    plan = tables.unique(spark.range(9).select(F.col("id").cast("string").alias("k")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
