@@ -62,11 +62,12 @@ def predict_token_bayes(model: TokenBayes, rows: DataFrame, tokens_col: str, lab
                         confidence_out: str) -> DataFrame:
     """``rows`` plus the most probable label (ties to the smallest) and its posterior.
 
-    ``rows`` is read three times (the longest array, the distinct arrays, the final join);
+    ``rows`` is read twice (the distinct arrays, the final join);
     checkpoint it first when it is expensive to recompute.
     """
-    queries = rows.select(F.col(tokens_col).alias("__q")).distinct()
-    sized = queries.select("__q", F.size("__q").alias("T"))
+    # Each distinct array has a number, stored so that it stays the same: its many scores are shuffled with that and not with the array.
+    queries = rows.select(F.col(tokens_col).alias("__q")).distinct().withColumn("__id", F.monotonically_increasing_id()).checkpoint()
+    sized = queries.select("__id", "__q", F.size("__q").alias("T"))
     longest = sized.agg(F.max("T")).first()[0] or 0
     # base(c, T) for every label and T = 0 .. the longest array to score.
     steps = F.explode(F.sequence(F.lit(0), F.lit(int(longest)))).alias("T")
@@ -79,15 +80,15 @@ def predict_token_bayes(model: TokenBayes, rows: DataFrame, tokens_col: str, lab
         F.first("M").alias("M"), F.sum(F.exp(F.col("base") - F.col("M"))).alias("S"))
     per_t = per_t.select("T", (-F.col("__b.neg")).alias("base_best"), F.col("__b.label").alias("base_label")).join(mass, "T")
 
-    hits = (sized.select("__q", "T", F.explode("__q").alias("token"))
+    hits = (sized.select("__id", "T", F.explode("__q").alias("token"))
             .join(model.weights, "token")
-            .groupBy("__q", "T", "label").agg(F.sum("bonus").alias("bonus"))
+            .groupBy("__id", "T", "label").agg(F.sum("bonus").alias("bonus"))
             .join(model.labels, "label")
-            .select("__q", "T", "label", (F.col("log_prior") + F.col("T") * F.col("log_miss")).alias("base"), "bonus"))
-    hit_best = hits.groupBy("__q", "T").agg(
+            .select("__id", "T", "label", (F.col("log_prior") + F.col("T") * F.col("log_miss")).alias("base"), "bonus"))
+    hit_best = hits.groupBy("__id", "T").agg(
         F.min(F.struct((-(F.col("base") + F.col("bonus"))).alias("neg"), F.col("label"))).alias("__h"),
         F.collect_list(F.struct("base", "bonus")).alias("__terms"))
-    scored = (sized.join(hit_best, ["__q", "T"], "left").join(per_t, "T", "left"))
+    scored = (sized.join(hit_best, ["__id", "T"], "left").join(per_t, "T", "left"))
     hit_score = -F.col("__h.neg")
     take_hit = F.col("__h").isNotNull() & (
         (hit_score > F.col("base_best"))

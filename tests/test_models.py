@@ -207,3 +207,12 @@ def test_segment_profile_summarises_the_segments(spark, mid_dir):
         assert abs(r.sauna_share - part.sauna.mean()) < 1e-9
         assert abs(r.premium_share - (part["sub"] == "Premium").mean()) < 1e-9
         assert abs(r.premium_share + r.standard_share + r.student_share - 1.0) < 1e-9
+
+
+def test_scores_by_label_are_shuffled_without_the_tokens(spark):
+    rows = spark.createDataFrame([("x", ["a", "b"]), ("y", ["b", "c"])], "label string, tokens array<string>")
+    scored = predict_token_bayes(fit_token_bayes(rows, "label", "tokens", 0.01), rows.select("tokens"), "tokens", "guess", "p")
+    plan = scored._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    by_label = [line for line in plan if "Aggregate [" in line and "sum(bonus" in line]
+    assert by_label and not any("__q" in line for line in by_label)
+    assert {r.guess for r in scored.collect()} == {"x", "y"}
