@@ -139,3 +139,13 @@ def test_peer_candidates_of_hand_worked_rows(spark):
     staged = spark.createDataFrame(rows, "company string, location string, industry string")
     got = Counter((r.company, r.industry, r.peer_industry) for r in A.peer_candidate_pairs(staged).collect())
     assert got == {("A", None, "i1"): 4, ("A", None, "i2"): 2}
+
+
+def test_peer_pairs_of_one_company_are_made_by_several_tasks(spark):
+    rows = [("Acme", "Rome", None if i < 400 else f"I{i % 3}") for i in range(1400)]
+    staged = spark.createDataFrame(rows, "company string, location string, industry string")
+    pairs = A.peer_candidate_pairs(staged)
+    tasks = pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in tasks) == 400 * 1000 and len(tasks) > 1
+    assert {r.peer_industry: r["count"] for r in pairs.groupBy("peer_industry").count().collect()} == {
+        i: 400 * sum(r[2] == i for r in rows) for i in ("I0", "I1", "I2")}
