@@ -403,10 +403,11 @@ def cluster_company_names(layoffs: DataFrame) -> DataFrame:
     folds = (layoffs.select(fold_spacing_case("company").alias("fold"))
              .where(F.col("fold").isNotNull() & (F.col("fold") != "")).distinct())
     work_root(layoffs.sparkSession)
-    comps = connected_components(folds.withColumnRenamed("fold", "vertex"), edit_distance_one_edges(folds, "fold"))
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comps.join(sizes, "component").select(
-        F.col("vertex").alias("fold"), F.col("component").alias("cluster"), "cluster_size")
+    # Names are numbered once, and all steps of the search work on the numbers, which are smaller and faster to compare.
+    folds = folds.withColumn("vertex", F.monotonically_increasing_id()).checkpoint()
+    comps = folds.join(connected_components(folds.select("vertex"), edit_distance_one_edges(folds, "fold", "vertex")), "vertex")
+    clusters = comps.groupBy("component").agg(F.min("fold").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"))
+    return comps.join(clusters, "component").select("fold", "cluster", "cluster_size")
 
 
 def company_name_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

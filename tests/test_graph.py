@@ -158,3 +158,11 @@ def test_components_of_long_paths_stars_and_isolated_vertices(spark):
     for v in vertices:
         expected[v] = 1000 if 1000 <= v < 1300 else 5000 if 5000 <= v < 5201 else 7000 if 7000 <= v < 7050 else v
     assert got == expected
+
+
+def test_edges_connect_the_numbers_of_strings(spark):
+    df = spark.createDataFrame([("acme", 7), ("acne", 3), ("acm", 5), ("other", 1)], "fold string, n long")
+    edges = edit_distance_one_edges(df, "fold", "n")
+    assert edges.dtypes == [("src", "bigint"), ("dst", "bigint")]
+    got = {r.vertex: r.component for r in connected_components(df.select(df.n.alias("vertex")), edges).collect()}
+    assert got == {7: 3, 3: 3, 5: 3, 1: 1}
