@@ -21,14 +21,15 @@ from tableprep.operators.sketches import approx_distinct, approx_quantiles, bern
 from tableprep.plans.layoffs import (
     LAYOFF_COLUMNS, cleaned, cleaned_unfilled, fill_industry, load_layoffs, standardized_unique,
 )
-from tableprep.session import work_root
+from tableprep.session import new_run_dir, work_root
+from tableprep.sources.tables import write_table
 
 AUDIT_COLUMNS = ["company", "location", "industry", "country"]
 HEAVY_SHARE = 0.0075
 SAMPLE_FRACTION = 0.01
-
 PAIRS_AT_ONCE = 100_000  # peer pairs that one row stands for while they are dealt out
 
+
 def _ym(df: DataFrame) -> DataFrame:
     return df.withColumn("Yr", F.year("date")).withColumn("Mnth", F.month("date"))
 
@@ -421,7 +422,7 @@ def canonical_company_names(clean: DataFrame) -> DataFrame:
     Spellings are counted per (fold, spelling) before anything joins; the clusters are built
     from those spellings, the winner of a cluster is the spelling on most rows (ties to the
     smallest), and the rows then join a table with one row per fold. Rows whose company folds to NULL or '' keep it. The spelling as reported
-    stays beside it as ``company_as_reported``.
+    stays beside it as ``company_as_reported``. ``clean`` is read twice and should be a stored table.
     """
     keyed = clean.withColumn("__fold", fold_spacing_case("company"))
     work_root(clean.sparkSession)
@@ -441,4 +442,5 @@ def canonical_company_names(clean: DataFrame) -> DataFrame:
 
 def company_name_canonical(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned layoffs with one spelling per probable firm, so reports stop splitting it."""
-    return canonical_company_names(cleaned(spark, source_dir))
+    run = new_run_dir(spark, "company_name_canonical")
+    return canonical_company_names(write_table(cleaned(spark, source_dir), f"{run}/clean"))
