@@ -42,7 +42,6 @@ MIDDLE = np.float32(STEPS // 2 + 0.5)
 CHUNK = 16_384  # bytes whose bits are scored at once; their arrays stay in the processor's cache
 RUN = 200_000  # bytes of whole texts whose contexts are found at once
 PART = 1 << 16
-LEARNING_SHARE = 32  # one in so many training texts teaches the weights
 BLOCK_BYTES = 12_000_000
 END = b" "  # no word holds a space, so it ends each word, and alone it ends the text
 
@@ -246,18 +245,30 @@ def count_contexts(docs: DataFrame, code: PrefixCode, size: int) -> np.ndarray:
     return counts.reshape(PREDICTORS, size, 2)
 
 
+def without_itself(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each slot's counts say of a bit that is one of them: (log odds at twice the slot plus the bit, gate by slot)."""
+    odds, gates = np.empty(counts.shape, np.float32), np.empty(counts.shape[:2], np.uint8)
+    for i, n in enumerate(counts):
+        for at in range(0, len(n), PART):
+            zeros, ones = n[at:at + PART].T.astype(np.float32)
+            odds[i, at:at + PART, 0], _ = evidence(np.maximum(zeros - 1, 0), ones)
+            odds[i, at:at + PART, 1], _ = evidence(zeros, np.maximum(ones - 1, 0))
+            gates[i, at:at + PART] = np.minimum(np.log2(np.maximum(zeros + ones, 1)), GATES - 1)
+    return odds.reshape(len(counts), -1), gates
+
+
 def learn_mixer(docs: DataFrame, code: PrefixCode, counts: np.ndarray) -> Mixer:
-    """One online pass over a fixed share of the training texts; the tasks' results are averaged by their bits."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    """One online pass over all training texts; the tasks' results are averaged by their bits."""
+    shared = docs.sparkSession.sparkContext.broadcast(without_itself(counts))
 
     def run(batches):
         mixer, bits = Mixer(), 0
+        all_odds, all_gates = shared.value
         for b in slices(batches, "__text"):
-            for _, place, slot in slots(code, *spell(b.column("__text"))[:2], shared.value.shape[1]):
+            for _, place, slot in slots(code, *spell(b.column("__text"))[:2], all_gates.shape[1], with_bit=True):
                 bit = code.bit[place].astype(np.float32)
-                seen = [c[s].astype(np.float32) for c, s in zip(shared.value, slot)]  # without this sighting itself
-                found = [evidence(np.maximum(n[:, 0] - (1 - bit), 0), np.maximum(n[:, 1] - bit, 0)) for n in seen]
-                odds, gates = np.stack([o for o, _ in found]), np.stack([g for _, g in found])
+                odds = np.stack([o.take(s, mode="clip") for o, s in zip(all_odds, slot)])
+                gates = np.stack([g.take(s >> np.uint32(1), mode="clip") for g, s in zip(all_gates, slot)]).astype(np.intp)
                 for at in range(0, len(bit), 4096):
                     part = slice(at, at + 4096)
                     mixer.learn(odds[:, part], gates[:, part], bit[part])
@@ -265,8 +276,8 @@ def learn_mixer(docs: DataFrame, code: PrefixCode, counts: np.ndarray) -> Mixer:
         if bits:
             yield pa.RecordBatch.from_pydict({"bits": [bits], "learned": [np.concatenate([mixer.weights.ravel(), mixer.refined])]})
 
-    some = docs.where(~F.col("__held_out") & (F.pmod(F.xxhash64("__text"), F.lit(LEARNING_SHARE)) == 0)).select("__text")
-    found = some.mapInArrow(run, "bits long, learned array<double>").select("bits", F.posexplode("learned").alias("i", "x"))
+    found = docs.where("not __held_out").select("__text").mapInArrow(run, "bits long, learned array<double>").select(
+        "bits", F.posexplode("learned").alias("i", "x"))
     mixer = Mixer()
     rows = found.groupBy("i").agg((F.sum(F.col("x") * F.col("bits")) / F.sum("bits")).alias("x")).orderBy("i").toPandas()
     if len(rows):
@@ -362,8 +373,8 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", keep: lis
     A null or empty text is its end alone, with null bits per byte. Repeated rows are scored alike, and no
     row is dropped; a null ``held_out`` counts as false.
 
-    All counts cover all training texts. The few mixing weights learn from one in 32 of them. Context
-    tables grow with the corpus until a predictor has 4 M slots; beyond, more contexts share a slot.
+    Counts and mixing weights learn from all training texts. Context tables grow with the corpus until a
+    predictor has 4 M slots; beyond, more contexts share a slot.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "compression", run_dir)

@@ -56,3 +56,11 @@ def test_word_order_matters_and_repeated_rows_agree(spark):
     assert all(got[i].score > got[1000 + i].score + 10 for i in range(50))
     assert all(got[i].base_score == pytest.approx(got[1000 + i].base_score) for i in range(50))
     assert got[2000].score == pytest.approx(got[0].score)
+
+
+def test_every_training_text_teaches_the_weights(spark):
+    code = compression.PrefixCode(np.ones(256, int))
+    for text in ("one two three", "four five six", "seven eight nine"):  # each alone is a training set
+        docs = spark.createDataFrame([(text, False)], "__text string, __held_out boolean")
+        learned = compression.learn_mixer(docs, code, compression.count_contexts(docs, code, 1 << 14))
+        assert (learned.weights != compression.Mixer().weights).any()
