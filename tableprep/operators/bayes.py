@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+COMMON = 20_000  # so many of the largest weights are sent to every task
+
 
 @dataclass
 class TokenBayes:
@@ -64,6 +66,9 @@ def predict_token_bayes(model: TokenBayes, rows: DataFrame, tokens_col: str, lab
 
     ``rows`` is read twice (the distinct arrays, the final join);
     checkpoint it first when it is expensive to recompute.
+
+    Frequent tokens have a weight for nearly every label. The largest weights are therefore
+    joined and added up where an array is read, and only the others are found by a shuffle.
     """
     # Each distinct array has a number, stored so that it stays the same: its many scores are shuffled with that and not with the array.
     queries = rows.select(F.col(tokens_col).alias("__q")).distinct().withColumn("__id", F.monotonically_increasing_id()).checkpoint()
@@ -80,15 +85,17 @@ def predict_token_bayes(model: TokenBayes, rows: DataFrame, tokens_col: str, lab
         F.first("M").alias("M"), F.sum(F.exp(F.col("base") - F.col("M"))).alias("S"))
     per_t = per_t.select("T", (-F.col("__b.neg")).alias("base_best"), F.col("__b.label").alias("base_label")).join(mass, "T")
 
-    hits = (sized.select("__id", "T", F.explode("__q").alias("token"))
-            .join(model.weights, "token")
+    least = model.weights.orderBy(F.desc("bonus")).limit(COMMON).agg(F.min("bonus")).first()[0] or 0.0
+    tokens, common = sized.select("__id", "T", F.explode("__q").alias("token")), F.col("bonus") > least
+    hits = (tokens.join(F.broadcast(model.weights.where(common)), "token")
+            .unionByName(tokens.join(model.weights.where(~common), "token"))
             .groupBy("__id", "T", "label").agg(F.sum("bonus").alias("bonus"))
-            .join(model.labels, "label")
+            .join(F.broadcast(model.labels), "label")
             .select("__id", "T", "label", (F.col("log_prior") + F.col("T") * F.col("log_miss")).alias("base"), "bonus"))
     hit_best = hits.groupBy("__id", "T").agg(
         F.min(F.struct((-(F.col("base") + F.col("bonus"))).alias("neg"), F.col("label"))).alias("__h"),
         F.collect_list(F.struct("base", "bonus")).alias("__terms"))
-    scored = (sized.join(hit_best, ["__id", "T"], "left").join(per_t, "T", "left"))
+    scored = (sized.join(hit_best, ["__id", "T"], "left").join(F.broadcast(per_t), "T", "left"))
     hit_score = -F.col("__h.neg")
     take_hit = F.col("__h").isNotNull() & (
         (hit_score > F.col("base_best"))

@@ -169,14 +169,17 @@ def running_totals_by_company(clean: DataFrame) -> DataFrame:
                        F.sum("day_rounds").over(w).alias("rounds_to_date"))
 
 
-def fill_industry_by_company(filled: DataFrame) -> DataFrame:
+def fill_industry_by_company(filled: DataFrame, donors: DataFrame | None = None) -> DataFrame:
     """Second fill pass: industries still missing take the smallest industry of the same
     company at any location.
 
     One pass reaches the fixed point: every filled value equals the smallest present industry of
     its company, so a second pass finds the same donors and changes nothing.
+
+    ``donors`` may be the standardised rows before deduplication and the first pass: neither changes
+    the smallest industry of a company, and only two of their columns are then read and shuffled.
     """
-    return fill_from_peers(filled, "industry", ["company"]).select(*LAYOFF_COLUMNS)
+    return fill_from_peers(filled, "industry", ["company"], donors).select(*LAYOFF_COLUMNS)
 
 
 # --- audits -------------------------------------------------------------------------------

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.text import fold_spacing_case, is_missing
+from tableprep.operators.bayes import TokenBayes
 from tableprep.plans.layoffs import drop_unreported, fill_industry, load_layoffs, standardize_layoffs, standardized_unique
 from tableprep.plans.layoffs_analytics import fill_industry_by_company
 from tableprep.plans.layoffs_models import fit_industry_model, predict_industry
@@ -44,13 +45,27 @@ def confidence_bin(confidence: Column) -> Column:
     return F.least(F.floor(confidence * BINS), F.lit(BINS - 1)).cast("int")
 
 
-def right_answers(model, held_out: DataFrame) -> Column:
+def predict_unknown(known: DataFrame, unknown: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(``unknown``, one row of each held-out company), both with a prediction by a model of all other companies.
+
+    All are judged together, as the weights of the model are many more than the rows. No company to judge is in the
+    model, so the weights of whole company names can't matter, except that of rows without a name.
+    """
+    held_out = (F.col("company_fold") != "") & (F.pmod(F.xxhash64("company_fold"), F.lit(HELD_OUT)) == 0)
+    one_each = known.where(held_out).groupBy("company_fold").agg(F.min(F.struct(*LAYOFF_COLUMNS)).alias("row")).select("row.*")
+    model = fit_industry_model(known.where(~held_out))
+    useful = ~F.startswith("token", F.lit("company=")) | (F.col("token") == "company=")
+    rows = unknown.withColumn("__judge", F.lit(False)).unionByName(one_each.withColumn("__judge", F.lit(True))).checkpoint()
+    judged = predict_industry(TokenBayes(model.weights.where(useful), model.labels), rows).checkpoint()
+    return judged.where("not __judge"), judged.where("__judge")
+
+
+def right_answers(held_out: DataFrame) -> Column:
     """The share of right answers at a prediction's confidence, over held-out companies that count once each.
 
     A few dozen counts come to the driver. An interval with few companies is drawn to the overall share.
     """
-    one_each = held_out.groupBy("company_fold").agg(F.min(F.struct(*LAYOFF_COLUMNS)).alias("row")).select("row.*").checkpoint()
-    judged = predict_industry(model, one_each).groupBy(confidence_bin(F.col("confidence")).alias("bin")).agg(
+    judged = held_out.groupBy(confidence_bin(F.col("confidence")).alias("bin")).agg(
         F.count("*").alias("n"), F.count_if(F.col("predicted_industry") == F.col("industry")).alias("right")).collect()
     overall = sum(r.right for r in judged) / max(sum(r.n for r in judged), 1)
     share = {r.bin: (r.right + PULL * overall) / (r.n + PULL) for r in judged}
@@ -64,15 +79,15 @@ def predict_missing(clean: DataFrame, sure: float = SURE) -> DataFrame:
     """
     rows = clean.withColumn("company_fold", F.coalesce(fold_spacing_case("company"), F.lit("")))
     missing = is_missing("industry")
-    known, lacking = rows.where(~missing), rows.where(missing).join(known_companies(rows.where(~missing)), "company_fold", "left")
-    spelled, unknown = lacking.where("likeliest is not null"), lacking.where("likeliest is null").select(*LAYOFF_COLUMNS).checkpoint()
+    known = rows.where(~missing)
+    lacking = rows.where(missing).join(known_companies(known), "company_fold", "left").checkpoint()
+    spelled, unknown = lacking.where("likeliest is not null"), lacking.where("likeliest is null").select(*LAYOFF_COLUMNS)
     out = [(rows.where(~missing), F.lit(None).cast("string"), F.lit(None).cast("double")), (spelled, F.col("likeliest"), F.col("trust"))]
     if unknown.isEmpty() or known.isEmpty():
         out.append((unknown, F.lit(None).cast("string"), F.lit(None).cast("double")))
     else:
-        held_out = (F.col("company_fold") != "") & (F.pmod(F.xxhash64("company_fold"), F.lit(HELD_OUT)) == 0)
-        model = fit_industry_model(known.where(~held_out))
-        out.append((predict_industry(model, unknown), F.col("predicted_industry"), right_answers(model, known.where(held_out))))
+        predicted, held_out = predict_unknown(known, unknown)
+        out.append((predicted, F.col("predicted_industry"), right_answers(held_out)))
     parts = []
     for part, industry, confidence in out:
         taken = F.coalesce(confidence >= sure, F.lit(False))
@@ -85,5 +100,6 @@ def industry_fill_predicted(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned layoffs after both peer fills, with sure predictions for the industries still missing."""
     run = new_run_dir(spark, "industry_fill_predicted")
     raw = load_layoffs(spark, source_dir)
-    filled = fill_industry_by_company(fill_industry(standardized_unique(raw), donors=standardize_layoffs(raw)))
+    donors = standardize_layoffs(raw)
+    filled = fill_industry_by_company(fill_industry(standardized_unique(raw), donors=donors), donors)
     return predict_missing(write_table(drop_unreported(filled).select(*LAYOFF_COLUMNS), f"{run}/filled"))

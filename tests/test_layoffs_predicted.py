@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableprep.functions.text import fold_spacing_case
+from tableprep.operators import bayes
 from tableprep.plans import layoffs, layoffs_analytics, layoffs_backtest, layoffs_models, layoffs_predicted
 from tableprep.schemas import LAYOFF_COLUMNS, LAYOFFS_SCHEMA
 from tests.conftest import assert_same_bag, rows_of
@@ -47,6 +48,25 @@ def test_spellings_of_a_known_company(spark):
     assert layoffs_predicted.predict_missing(clean.limit(0)).isEmpty()
 
 
+def test_raw_rows_give_the_same_industries(spark, odd_dir):
+    raw = layoffs.load_layoffs(spark, odd_dir)
+    filled = layoffs.fill_industry(layoffs.standardized_unique(raw)).checkpoint()
+    got = layoffs_analytics.fill_industry_by_company(filled, donors=layoffs.standardize_layoffs(raw))
+    assert_same_bag(rows_of(got), rows_of(layoffs_analytics.fill_industry_by_company(filled)))
+
+
+def test_each_weight_counts_once(spark, monkeypatch):
+    # However many weights are sent to all tasks, none is lost or added twice.
+    train = [("Food", ["a", "b", "b"]), ("Data", ["a", "c"]), ("Data", ["c", "d"]), ("Food", ["b"])]
+    model = bayes.fit_token_bayes(spark.createDataFrame(train, "label string, tokens array<string>"), "label", "tokens", 0.5)
+    rows = spark.createDataFrame([(["a", "b"],), (["c", "c", "x"],), ([],)], "tokens array<string>")
+    found = []
+    for common in (1, 3, 1000):
+        monkeypatch.setattr(bayes, "COMMON", common)
+        found.append([r.p for r in bayes.predict_token_bayes(model, rows, "tokens", "guess", "p").orderBy(F.size("tokens")).collect()])
+    assert found[0] == pytest.approx(found[1]) and found[0] == pytest.approx(found[2])
+
+
 def made_up_series(spark, values):
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "t int, laid_off double").select(
         F.add_months(F.lit("2020-01-01").cast("date"), F.col("t")).alias("month"), "t", "laid_off")
