@@ -5,6 +5,9 @@ bit by bit in a prefix code, so that frequent bytes take few bits. For each bit
 up how often it was one or zero under their context: the last two or four bytes, the word so
 far, and the word so far behind the word before it. Contexts of bytes run across spaces.
 
+The code's tree has eight branches at a node, chosen by three bits whose counts share a stretch of eight
+slots, so that one look into a predictor's table serves all three.
+
 The predictions are added in the logistic domain with weights gated by how often a context was seen.
 An adaptive map then refines the sum by the errors that such sums had before. Weights and map learn
 online. The result is a distribution over all texts; its total is a text's score.
@@ -39,10 +42,13 @@ MARK = 0x0A
 GATES = 12
 STEPS = 65  # steps of the adaptive map, four for each unit of log odds
 MIDDLE = np.float32(STEPS // 2 + 0.5)
-CHUNK = 16_384  # bytes whose bits are scored at once; their arrays stay in the processor's cache
-RUN = 200_000  # bytes of whole texts whose contexts are found at once
+LEVELS = 21  # steps of a gate's log odds from which the weights learn; with its gate, such a step fits a byte
+CHUNK = 8_192  # bytes scored at once; their arrays stay in the processor's cache
+RUN = 65_536  # bytes of whole texts whose contexts are found at once
+UNIT = 1 / 512  # of the votes, which are whole numbers
+MOST_VOTE = 15.9  # four of them fit 16 bits
 PART = 1 << 16
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 6_000_000  # of texts scored at once; a task needs some thirty times as much memory
 END = b" "  # no word holds a space, so it ends each word, and alone it ends the text
 
 
@@ -67,74 +73,101 @@ def spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, tuple]:
 def contexts(stream: np.ndarray) -> np.ndarray:
     """A 32-bit hash of each predictor's context before each byte."""
     n, out = len(stream), np.zeros((PREDICTORS, len(stream)), np.uint32)
-    code = np.zeros(n, np.uint32)
-    for back in range(1, PAD + 1):
-        code[back:] |= stream[:n - back].astype(np.uint32) << np.uint32(8 * back - 8)
-        if back in BYTE_ORDERS:
-            out[BYTE_ORDERS.index(back)] = (code + np.uint32(back)) * np.uint32(0x9E3779B1)
+    before = np.ndarray(n - PAD, "<u4", np.ascontiguousarray(stream), strides=(1,))  # the four bytes before each byte, the last one highest
+    for i, order in enumerate(BYTE_ORDERS):
+        out[i, PAD:] = ((before >> np.uint32(32 - 8 * order)) + np.uint32(order)) * np.uint32(0x9E3779B1)
     at = np.arange(n, dtype=np.int32)
     start = np.zeros(n, np.int32)  # where the word at each byte, or the word before a space, begins
-    np.maximum.accumulate(np.where(SPACE[stream[:-1]], at[1:], 0), out=start[1:])
-    part = WORD_PARTS.take(np.minimum(at - start, 63) << 8 | stream)
+    np.maximum.accumulate(SPACE.take(stream[:-1], mode="clip") * at[1:], out=start[1:])
+    part = WORD_PARTS.take(np.minimum(at - start, 63) << 8 | stream, mode="clip")
     total = np.concatenate([np.zeros(1, np.uint32), np.cumsum(part, dtype=np.uint32)])
-    so_far = total[:-1] - total[start]
+    so_far = total[:-1] - total.take(start, mode="clip")
     out[-2] = so_far * np.uint32(0x85EBCA6B) + np.uint32(1)
-    out[-1] = (so_far + so_far[np.maximum(start - 1, 0)] * np.uint32(0x27D4EB2F)) * np.uint32(0xC2B2AE35) + np.uint32(2)
+    out[-1] = (so_far + so_far.take(start - 1, mode="clip") * np.uint32(0x27D4EB2F)) * np.uint32(0xC2B2AE35) + np.uint32(2)
     out ^= out >> np.uint32(15)
-    return out
+    return out & np.uint32(0xFFFFFFF8)  # where a stretch of eight slots begins
 
 
 WORD_PARTS = (mix(np.arange(1, 64 * 256 + 1)) >> np.uint64(32)).astype(np.uint32)
 
 
+def branches(n: int) -> list[tuple[int, ...]]:
+    """The bits that choose each of up to eight branches: three, or fewer where there are fewer branches."""
+    return [()] if n == 1 else [(side, *rest) for side, m in enumerate((n // 2, n - n // 2)) for rest in branches(m)]
+
+
 class PrefixCode:
-    """The bits that spell each byte, by Huffman's method, and the node of the code's tree at which each bit is decided."""
+    """The bits that spell each byte, by Huffman's method with eight branches at a node.
+
+    Each step down the tree has a stretch of eight slots, one for each of the node's seven decisions. Its bits, the first
+    one lowest, are the way out of the stretch; where a node has fewer branches, missing bits count as zeros.
+    """
 
     def __init__(self, counts: np.ndarray):
         heap = [(int(n) + 1, b, (b,)) for b, n in enumerate(counts) if b == END[0] or not SPACE[b]]
         heapq.heapify(heap)
-        paths: list[list] = [[] for _ in counts]
-        for node in range(len(heap) - 1):
-            (n, _, left), (m, _, right) = heapq.heappop(heap), heapq.heappop(heap)
-            for side, bit in ((left, 0), (right, 1)):
-                for b in side:
-                    paths[b].append((node, bit))
-            heapq.heappush(heap, (n + m, 256 + node, left + right))
-        self.length = np.array([len(p) for p in paths])
+        steps: list[list] = [[] for _ in counts]
+        while len(heap) > 1:
+            node = len(heap)
+            found = [heapq.heappop(heap) for _ in range(2 + (node - 2) % 7)]
+            for (_, _, below), bits in zip(found, branches(len(found))):
+                for b in below:
+                    steps[b].insert(0, (node, bits))
+            heapq.heappush(heap, (sum(n for n, _, _ in found), 256 + node, sum((below for _, _, below in found), ())))
+        self.steps = np.array([len(s) for s in steps])
+        self.first_step = np.cumsum(self.steps) - self.steps
+        flat_steps = [step for s in steps for step in s]
+        self.way = np.array([sum(bit << i for i, bit in enumerate(bits)) for _, bits in flat_steps], np.uint32)
+        self.stretch = (mix(np.array([node for node, _ in flat_steps])) >> np.uint64(32)).astype(np.uint32) & np.uint32(0xFFFFFFF8)
+        level = np.arange(3)
+        self.slot = (1 << level)[:, None] + (self.way & ((1 << level) - 1)[:, None])  # of each bit, within the stretch
+        there = level[:, None] < np.array([len(bits) for _, bits in flat_steps])
+        self.against = np.where(self.way >> level[:, None] & 1, -0.5, 0.5).astype(np.float32) * there  # half of two log odds, signed to speak against the bit
+        self.missing = np.bincount(np.repeat(np.arange(256), self.steps), (~there).sum(axis=0), 256) * np.log(2)
+        # The same by bit, for reading a code bit after bit
+        self.length = np.array([sum(len(bits) for _, bits in s) for s in steps])
         self.first = np.cumsum(self.length) - self.length
-        self.node = np.array([node for p in paths for node, _ in reversed(p)])
-        self.bit = np.array([bit for p in paths for _, bit in reversed(p)], np.uint8)
-        self.against = np.where(self.bit == 1, -0.5, 0.5).astype(np.float32)  # half of two log odds, signed to speak against the bit
-        # Up to seven nodes that follow each other on the way from one node share a stretch of eight slots.
-        crown = np.array([(path[-1 - k // 3 * 3][0] + 1, sum(bit << i for i, (_, bit) in enumerate(path[::-1][k // 3 * 3:k])) + (1 << k % 3))
-                          for path in paths for k in range(len(path))])
-        self.salt = ((mix(crown[:, 0]) >> np.uint64(32)) & np.uint64(0xFFFFFFF8) | crown[:, 1].astype(np.uint64)).astype(np.uint32)
-
-    def bits(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(place in the code's tables of each bit, number of bits of each byte)."""
-        length = self.length[stream]
-        shift = self.first[stream] - np.cumsum(length) + length
-        return np.arange(length.sum()) + np.repeat(shift, length), length
+        self.bit = np.array([bit for _, bits in flat_steps for bit in bits], np.uint8)
+        self.salt = (self.stretch | self.slot.astype(np.uint32)).T[there.T]
 
 
-def slots(code: PrefixCode, stream: np.ndarray, bounds: np.ndarray, size: int, with_bit: bool = False):
-    """For each chunk of the texts: (bits of each byte, places of the bits in the code, each predictor's slots).
+def stretches(code: PrefixCode, stream: np.ndarray, bounds: np.ndarray, size: int, with_way: bool = False):
+    """For each chunk of the texts: (where it begins, the bytes that each step down the code's tree belongs to, the step's
+    place in the code, each predictor's stretch).
 
-    ``with_bit`` gives twice the slot plus the bit, to count both kinds of bits in one table.
+    ``with_way`` gives eight times the stretch plus the way out of it, to count all its bits at once.
     """
-    salts, shift, mask = (code.salt << np.uint32(1) | code.bit, np.uint32(1), np.uint32(2 * size - 1)) if with_bit else (code.salt, np.uint32(0), np.uint32(size - 1))
+    salts, mask, shift = code.stretch, np.uint32(size - 1), np.uint32(0 if with_way else 3)
+    salts = ((salts | code.way if with_way else salts) & mask) >> shift
+    steps = np.where(np.arange(256) == MARK, 0, code.steps).astype(np.uint8)
     first = 0
     while first < len(bounds) - 1:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + RUN, "right")) - 1)
         texts = stream[bounds[first]:bounds[last]]
-        hashed = contexts(texts) << shift
+        hashed = (contexts(texts) & mask) >> shift
         for at in range(0, len(texts), CHUNK):
-            place, length = code.bits(texts[at:at + CHUNK])
-            salt = salts[place]
-            yield length, place, [(np.repeat(h, length) ^ salt) & mask for h in hashed[:, at:at + CHUNK]]
+            part = texts[at:at + CHUNK]
+            left = steps.take(part, mode="clip")  # none for the marks before texts, which aren't spelled
+            level = [np.flatnonzero(left > done) for done in range(left.max())]
+            byte = np.concatenate(level)
+            place = code.first_step.take(part, mode="clip").take(byte, mode="clip")
+            place += np.repeat(np.arange(len(level)), [len(x) for x in level])
+            found = hashed[:, at:at + CHUNK].take(byte, axis=1, mode="clip")
+            found ^= salts.take(place, mode="clip")
+            yield bounds[first] + at, byte, place, found
         first = last
 
 
+def by_slot(ways: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(zeros, ones) of each slot, from how often each way out of its stretch was taken."""
+    ways = ways.reshape(-1, 8).astype(np.float32)
+    zeros, ones = np.zeros_like(ways), np.zeros_like(ways)
+    for n in (4, 2, 1):
+        zeros[:, n:2 * n], ones[:, n:2 * n] = ways[:, :n], ways[:, n:]
+        ways = ways[:, :n] + ways[:, n:]
+    return zeros.ravel(), ones.ravel()
+
+
 @dataclass
 class Mixer:
     """Weights of each predictor by its gate, and the adaptive map from the steps of their sum to log odds."""
@@ -142,15 +175,23 @@ class Mixer:
     weights: np.ndarray = field(default_factory=lambda: np.full((PREDICTORS, GATES), 0.3))
     refined: np.ndarray = field(default_factory=lambda: (np.arange(STEPS) - STEPS // 2) / 4.0)
 
-    def learn(self, odds: np.ndarray, gates: np.ndarray, bit: np.ndarray, rate: float = 0.02) -> None:
-        """Predict a run of bits, then move the weights and the map against the errors."""
-        x = sum(w[g] * o for w, g, o in zip(self.weights, gates, odds))
+    def learn(self, seen: np.ndarray, bit: np.ndarray, rate: float = 0.02) -> None:
+        """Predict a run of bits from each predictor's ``levels``, then move the weights and the map against the errors."""
+        votes = (self.weights[:, :, None] * ODDS).reshape(PREDICTORS, -1).astype(np.float32)
+        x = sum(v.take(s, mode="clip") for v, s in zip(votes, seen))
         error = bit - 1 / (1 + np.exp(-x))
-        for w, g, o in zip(self.weights, gates, odds):
-            w += rate * np.bincount(g, error * o, GATES) / np.sqrt(np.maximum(np.bincount(g, minlength=GATES), 1))
-        step = step_of(x)
-        off = np.bincount(step, bit - 1 / (1 + np.exp(-self.refined[step])), STEPS)
-        self.refined += off / (np.bincount(step, minlength=STEPS) + 20)
+        for w, s in zip(self.weights, seen):
+            n, off = (found.reshape(ODDS.shape) for found in tally(s, error, ODDS.size))
+            w += rate * (off * ODDS).sum(axis=1) / np.sqrt(np.maximum(n.sum(axis=1), 1))
+        n, ones = tally(step_of(x), bit, STEPS)
+        self.refined += (ones - n / (1 + np.exp(-self.refined))) / (n + 20)
+
+
+def tally(places: np.ndarray, amounts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(how often each place occurs, the sum of its amounts), in one pass for fewer than 500,000 amounts from -1 to 1."""
+    both = np.bincount(places, amounts.astype(float) + 2 ** 20, size)
+    n = np.rint(both / 2 ** 20)
+    return n, both - n * 2 ** 20
 
 
 def step_of(x: np.ndarray) -> np.ndarray:
@@ -162,6 +203,19 @@ def evidence(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05))), np.minimum(np.log2(zeros + ones + 1).astype(np.intp), GATES - 1)
 
 
+MOST_ODDS = np.log((2.0 ** np.arange(1, GATES + 1) - 2 + 0.05) / 0.05)  # of a gate's counts
+MOST_ODDS[-1] = 16
+ODDS = MOST_ODDS[:, None] * np.linspace(-1, 1, LEVELS)
+
+
+def levels(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The place in ``ODDS`` that is nearest to the evidence of these counts."""
+    odds, gates = evidence(zeros, ones)
+    half = LEVELS // 2
+    level = np.rint(odds * (half / np.maximum(MOST_ODDS, 1)).astype(np.float32)[gates])
+    return (gates * LEVELS + half + np.clip(level, -half, half).astype(np.intp)).astype(np.uint8)
+
+
 @dataclass
 class Model:
     """What tasks need to score texts. ``votes`` holds each predictor's weighted log odds by slot."""
@@ -169,18 +223,23 @@ class Model:
     code: PrefixCode
     votes: np.ndarray
     refined: np.ndarray
+    unit: float = 1.0  # of the votes
 
     def log10(self, stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The logarithm of the probability of each text, to base 10."""
-        total, at, so_far = np.zeros(len(bounds)), 0, 0.0
-        for length, place, slot in slots(self.code, stream, bounds, self.votes.shape[1]):
-            x = sum(v.take(s, mode="clip") for v, s in zip(self.votes, slot))  # no slot is out of range; to clip is faster than to check
-            x = (x + self.refined.take((4 * x + MIDDLE).astype(np.intp), mode="clip")) * self.code.against.take(place, mode="clip")
-            cost = np.concatenate([[so_far], np.log(1 + np.exp(x))]).cumsum()
-            first, last = np.searchsorted(bounds, [at, at + len(length)], "right")
-            total[first:last] = cost[np.cumsum(length)[bounds[first:last] - at - 1]]  # where texts end within the chunk
-            at, so_far = at + len(length), cost[-1]
-        return -np.diff(total) / np.log(10)
+        total = np.zeros(len(bounds) - 1)
+        tables = self.votes.reshape(PREDICTORS, -1, 8)
+        for at, byte, place, stretch in stretches(self.code, stream, bounds, self.votes.shape[1]):
+            votes = tables[0].take(stretch[0], axis=0, mode="clip")  # no stretch is out of range; to clip is faster than to check
+            for table, s in zip(tables[1:], stretch[1:]):
+                votes += table.take(s, axis=0, mode="clip")
+            x = votes.ravel().take(self.code.slot.take(place, axis=1, mode="clip") + np.arange(0, votes.size, 8), mode="clip") * np.float32(self.unit)
+            x = (x + self.refined.take((4 * x + MIDDLE).astype(np.intp), mode="clip")) * self.code.against.take(place, axis=1, mode="clip")
+            cost = np.bincount(byte, np.log(1 + np.exp(x)).sum(axis=0))
+            cost -= self.code.missing.take(stream[at:at + len(cost)], mode="clip")
+            first, last = np.searchsorted(bounds, at, "right") - 1, np.searchsorted(bounds, at + len(cost))
+            total[first:last] += np.diff(np.append(0, cost.cumsum())[np.clip(bounds[first:last + 1] - at, 0, len(cost))])
+        return -total / np.log(10)
 
 
 def count_bytes(docs: DataFrame) -> np.ndarray:
@@ -198,28 +257,28 @@ def count_bytes(docs: DataFrame) -> np.ndarray:
 
 
 def table_size(n_bytes: int) -> int:
-    """Slots of a predictor: they grow with the square root of the corpus, up to 4 M (16 MB in a task)."""
-    return 1 << int(np.clip((np.log2(n_bytes + 1) + 12) / 2, 14, 22))
+    """Slots of a predictor: they grow with the square root of the corpus, up to 8 M (16 MB in a task)."""
+    return 1 << int(np.clip((np.log2(n_bytes + 1) + 14) / 2, 15, 23))
 
 
 def add_up(total: np.ndarray, waiting: list[list[np.ndarray]]) -> None:
-    """Count the waiting slots of each predictor at once, as each count goes over its whole table."""
+    """Count what waits for each predictor at once, as each count goes over its whole table."""
     for row, found in zip(total, zip(*waiting)):
         np.add(row, np.bincount(np.concatenate(found), minlength=len(row)), out=row, casting="unsafe")
     waiting.clear()
 
 
 def count_contexts(docs: DataFrame, code: PrefixCode, size: int) -> np.ndarray:
-    """Zeros and ones under each predictor's slots in all training texts, added up in parts of the tables."""
-    cells = PREDICTORS * size * 2
+    """How often all training texts take each way out of each predictor's stretches, added up in parts of the tables."""
+    cells = PREDICTORS * size
     part = min(PART, cells)
 
     def run(batches):
-        total = np.zeros((PREDICTORS, size * 2), np.int32)
+        total = np.zeros((PREDICTORS, size), np.int32)
         for b in slices(batches, "__text"):
             waiting: list[list] = []
-            for _, _, slot in slots(code, *spell(b.column("__text"))[:2], size, with_bit=True):
-                waiting.append(slot)
+            for *_, way in stretches(code, *spell(b.column("__text"))[:2], size, with_way=True):
+                waiting.append(way)
                 if len(waiting) == 128:
                     add_up(total, waiting)
             add_up(total, waiting)
@@ -242,37 +301,40 @@ def count_contexts(docs: DataFrame, code: PrefixCode, size: int) -> np.ndarray:
     shape = "part int, counts binary"
     for r in docs.where("not __held_out").select("__text").mapInArrow(run, shape).groupBy("part").applyInArrow(add, shape).toLocalIterator():
         counts[r["part"]] = opened(r["counts"])
-    return counts.reshape(PREDICTORS, size, 2)
+    return counts.reshape(PREDICTORS, size)
 
 
-def without_itself(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What each slot's counts say of a bit that is one of them: (log odds at twice the slot plus the bit, gate by slot)."""
-    odds, gates = np.empty(counts.shape, np.float32), np.empty(counts.shape[:2], np.uint8)
-    for i, n in enumerate(counts):
+def without_itself(counts: np.ndarray) -> np.ndarray:
+    """What a stretch's counts say of the bits on each way out of it, which is one of those counted: ``levels`` of three bits, a byte each."""
+    out = np.zeros((*counts.shape, 4), np.uint8)
+    way = np.arange(8)
+    for table, n in zip(out, counts):
         for at in range(0, len(n), PART):
-            zeros, ones = n[at:at + PART].T.astype(np.float32)
-            odds[i, at:at + PART, 0], _ = evidence(np.maximum(zeros - 1, 0), ones)
-            odds[i, at:at + PART, 1], _ = evidence(zeros, np.maximum(ones - 1, 0))
-            gates[i, at:at + PART] = np.minimum(np.log2(np.maximum(zeros + ones, 1)), GATES - 1)
-    return odds.reshape(len(counts), -1), gates
+            zeros, ones = (x.reshape(-1, 8) for x in by_slot(n[at:at + PART]))
+            for i in range(3):
+                slot, bit = (1 << i) + way % (1 << i), way >> i & 1
+                table[at:at + PART, i] = levels(np.maximum(zeros[:, slot] - (1 - bit), 0).ravel(), np.maximum(ones[:, slot] - bit, 0).ravel())
+    return out.view(np.uint32)[..., 0]
 
 
 def learn_mixer(docs: DataFrame, code: PrefixCode, counts: np.ndarray) -> Mixer:
-    """One online pass over all training texts; the tasks' results are averaged by their bits."""
+    """One online pass over all training texts; the tasks' results are averaged by their bits.
+
+    The weights learn from log odds rounded to ``LEVELS`` steps for each gate; texts are scored with exact counts.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(without_itself(counts))
 
     def run(batches):
         mixer, bits = Mixer(), 0
-        all_odds, all_gates = shared.value
+        tables = shared.value
+        truth = (code.way >> np.arange(3)[:, None] & 1).astype(np.float32)
         for b in slices(batches, "__text"):
-            for _, place, slot in slots(code, *spell(b.column("__text"))[:2], all_gates.shape[1], with_bit=True):
-                bit = code.bit[place].astype(np.float32)
-                odds = np.stack([o.take(s, mode="clip") for o, s in zip(all_odds, slot)])
-                gates = np.stack([g.take(s >> np.uint32(1), mode="clip") for g, s in zip(all_gates, slot)]).astype(np.intp)
-                for at in range(0, len(bit), 4096):
-                    part = slice(at, at + 4096)
-                    mixer.learn(odds[:, part], gates[:, part], bit[part])
-                bits += len(bit)
+            for _, _, place, way in stretches(code, *spell(b.column("__text"))[:2], tables.shape[1], with_way=True):
+                seen = np.empty((PREDICTORS, 3, len(place)), np.uint8)
+                for table, w, out in zip(tables, way, seen):
+                    out[:] = table.take(w, mode="clip").view(np.uint8).reshape(-1, 4)[:, :3].T
+                mixer.learn(seen.reshape(PREDICTORS, -1), truth.take(place, axis=1, mode="clip").ravel())
+                bits += 3 * len(place)
         if bits:
             yield pa.RecordBatch.from_pydict({"bits": [bits], "learned": [np.concatenate([mixer.weights.ravel(), mixer.refined])]})
 
@@ -280,6 +342,7 @@ def learn_mixer(docs: DataFrame, code: PrefixCode, counts: np.ndarray) -> Mixer:
         "bits", F.posexplode("learned").alias("i", "x"))
     mixer = Mixer()
     rows = found.groupBy("i").agg((F.sum(F.col("x") * F.col("bits")) / F.sum("bits")).alias("x")).orderBy("i").toPandas()
+    shared.destroy()
     if len(rows):
         weights, refined = np.split(rows["x"].to_numpy(), [mixer.weights.size])
         mixer = Mixer(weights.reshape(mixer.weights.shape), refined)
@@ -292,12 +355,12 @@ def fit_model(docs: DataFrame) -> Model:
     code, size = PrefixCode(seen), table_size(int(seen.sum()))
     counts = count_contexts(docs, code, size)
     mixer = learn_mixer(docs, code, counts)
-    votes = np.empty(counts.shape[:2], np.float32)
+    votes = np.empty(counts.shape, np.int16)  # small tables stay in the processor's cache
     for vote, weights, n in zip(votes, mixer.weights, counts):
         for at in range(0, size, PART):
-            odds, gates = evidence(n[at:at + PART, 0].astype(float), n[at:at + PART, 1].astype(float))
-            vote[at:at + PART] = weights[gates] * odds
-    return Model(code, votes, mixer.refined.astype(np.float32))
+            odds, gates = evidence(*by_slot(n[at:at + PART]))
+            vote[at:at + PART] = np.rint(np.clip(weights[gates] * odds, -MOST_VOTE, MOST_VOTE) / UNIT)
+    return Model(code, votes, mixer.refined.astype(np.float32), UNIT)
 
 
 def score_blocks(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
@@ -318,7 +381,9 @@ def score_blocks(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
         for b in slices(batches, "__text", BLOCK_BYTES):
             stream, bounds, (letters, ends, word_bounds) = spell(b.column("__text"))
             score = shared.value.log10(stream, bounds)
+            del stream  # before the words need memory
             codes, distinct = encode(binaries(letters, ends))
+            del letters, ends
             size, n = len(b), len(distinct)
             held_out = b.column("__held_out").to_numpy(zero_copy_only=False).astype(bool)
             text_of = np.repeat(np.arange(size), np.diff(word_bounds))
@@ -374,7 +439,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", keep: lis
     row is dropped; a null ``held_out`` counts as false.
 
     Counts and mixing weights learn from all training texts. Context tables grow with the corpus until a
-    predictor has 4 M slots; beyond, more contexts share a slot.
+    predictor has 8 M slots; beyond, more contexts share a slot.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "compression", run_dir)

@@ -64,3 +64,29 @@ def test_every_training_text_teaches_the_weights(spark):
         docs = spark.createDataFrame([(text, False)], "__text string, __held_out boolean")
         learned = compression.learn_mixer(docs, code, compression.count_contexts(docs, code, 1 << 14))
         assert (learned.weights != compression.Mixer().weights).any()
+
+
+def test_a_stretch_counts_each_of_its_bits():
+    code = compression.PrefixCode(np.bincount(np.frombuffer(b"the theatre is on the other side ", np.uint8), minlength=256))
+    stream, bounds, _ = compression.spell(pa.array(["the other theatre", "on on \x01 on", ""]))
+    size = 1 << 16
+    ways, expected = np.zeros((compression.PREDICTORS, size), int), np.zeros((2, compression.PREDICTORS, size), int)
+    for *_, way in compression.stretches(code, stream, bounds, size, with_way=True):
+        for row, w in zip(ways, way):
+            row += np.bincount(w, minlength=size)
+    for at, hashed in enumerate(compression.contexts(stream).T):
+        for i in range(code.first[stream[at]], code.first[stream[at]] + code.length[stream[at]]):
+            expected[code.bit[i], np.arange(compression.PREDICTORS), (hashed ^ code.salt[i]) % size] += 1
+    found = np.array([compression.by_slot(row) for row in ways]).swapaxes(0, 1)
+    assert (found[1] == expected[1]).all()
+    assert (found[0] >= expected[0]).all()  # bits that a short code lacks count as zeros
+    assert found[0].sum() - expected[0].sum() <= compression.PREDICTORS * 3
+
+
+def test_small_tables_score_alike(spark):
+    docs = spark.createDataFrame([(f"the {a} theatre is {b} the other side", False) for a in ("old", "new") for b in ("on", "by")], "__text string, __held_out boolean")
+    model = compression.fit_model(docs)
+    assert model.votes.itemsize == 2
+    exact = compression.Model(model.code, model.votes.astype(np.float32) * np.float32(model.unit), model.refined)
+    stream, bounds, _ = compression.spell(pa.array(["the new theatre", "", "another side"]))
+    assert model.log10(stream, bounds) == pytest.approx(exact.log10(stream, bounds), rel=1e-5)
