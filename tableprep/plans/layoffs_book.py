layoffs_without_partials: shuffle rows once to find partial repeats

Symptom: layoffs_without_partials shuffled about 20 times the size of its input; each cleaned row moved three times to look for partial repeats, although few rounds can have one.
Evidence: over the 0.05 GB layoffs table, 982 MB were written to shuffles: 280 MB by cleaning, the rest by removing repeats, collecting detail sets per round, joining them and comparing every row.
Fix: detail sets are gathered per round as bits under a hash of the round. One join marks the rows of rounds with different sets, and only those rows are shuffled again for the exact comparison. Nothing is broadcast by force.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1339 -> 1350 s, shuffle 10.26 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 3.86 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 7503 -> 5448 s, shuffle 60.79 -> 42.12 GB, spill 13.09 -> 0.00 GB, read 16.95 -> 23.17 GB, longest task 53 -> 26 s, peak JVM execution memory of a task 1174 -> 772 MB; with hot keys, at 1 GB of input CPU 1442 -> 1378 s, shuffle 10.49 -> 8.29 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 3.62 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -97,34 +97,43 @@ ROUND = ["company", "location", "date"]
 DETAILS = [c for c in LAYOFF_COLUMNS if c not in ROUND]
 
 
-def drop_partial_repeats(clean: DataFrame) -> DataFrame:
+def drop_partial_repeats(clean: DataFrame, run_dir: str | None = None) -> DataFrame:
     """Drop rows that repeat another row of the same company, location and date with fewer details.
 
-    Every row casts a shadow for each smaller set of details that some row of its round has: its own
-    values in those details and nothing else. A row equal to a shadow is a partial repeat. There are
-    at most 64 such sets, so rows of a round are never compared in pairs.
+    A row casts a shadow for each smaller set of details that some row of its round has: its own values in
+    those details and nothing else. A row equal to a shadow is a partial repeat. There are at most 64 such
+    sets, so rows of a round are never compared in pairs.
+
+    Few rounds have rows with different sets. One join marks their rows with the sets, and the result is
+    written, so that only marked rows are shuffled again to meet the shadows.
     """
     def value(c: str) -> Column:
         blank = F.col(c) == (0 if c == "total_laid_off" else "")
         return F.col(c) if c == "funds_raised_millions" else F.when(~blank, F.col(c))
 
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ROUND]) & (F.col("company") != "") & (F.col("location") != "")
-    rows = clean.where(present).select(*ROUND, *[value(c).alias(c) for c in DETAILS]).distinct()
-    has = reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") * 2**i for i, c in enumerate(DETAILS)])
-    rows = rows.withColumn("has", has)
-    sets = rows.groupBy(*ROUND).agg(F.collect_set("has").alias("sets")).where(F.size("sets") > 1)
-    smaller = F.filter("sets", lambda s: (s != F.col("has")) & (s.bitwiseAND(F.col("has")) == s))
-    shadows = rows.join(sets, ROUND).select(*ROUND, *DETAILS, F.explode(smaller).alias("part")).select(
+    has = reduce(lambda a, b: a + b, [value(c).isNotNull().cast("int") * 2**i for i, c in enumerate(DETAILS)])
+    # Rounds whose hashes are equal only lead to more shadows. Rows without a round are spread by their content.
+    rows = clean.withColumn("round", F.when(present, F.xxhash64(*ROUND)).otherwise(F.xxhash64(*clean.columns)))
+    # Bit i of a round's number says whether one of its rows has the details i.
+    held = rows.where(present).groupBy("round").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), has)).alias("held"))
+    sets = held.where(F.bit_count("held") > 1).select("round", F.filter(F.sequence(F.lit(0), F.lit(63)), lambda s: F.getbit("held", s) == 1).alias("sets"))
+    run = new_run_dir(clean.sparkSession, "drop_partial_repeats", run_dir)
+    marked = write_table(rows.join(sets, "round", "left").drop("round"), f"{run}/marked_rounds")
+    mixed = marked.where(F.col("sets").isNotNull())
+    smaller = F.filter("sets", lambda s: (s != has) & (s.bitwiseAND(has) == s))
+    shadows = mixed.where(present).withColumn("part", F.explode(smaller)).select(*ROUND, *[value(c).alias(c) for c in DETAILS], "part").select(
         *[F.col(c).alias(f"s_{c}") for c in ROUND],
         *[F.when(F.col("part").bitwiseAND(F.lit(2**i)) != 0, F.col(c)).alias(f"s_{c}") for i, c in enumerate(DETAILS)]).distinct()
     same = [F.col(c) == F.col(f"s_{c}") for c in ROUND] + [value(c).eqNullSafe(F.col(f"s_{c}")) for c in DETAILS]
-    return clean.join(shadows, reduce(lambda a, b: a & b, same), "left_anti")
+    whole = mixed.join(shadows, reduce(lambda a, b: a & b, same), "left_anti")
+    return marked.where(F.col("sets").isNull()).unionByName(whole).select(*clean.columns)
 
 
 def layoffs_without_partials(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned layoffs without rounds that were reported again with fewer details.
 
-    The cleaned rows are written once, as the search reads them three times.
+    The cleaned rows are written once, as the search reads them twice.
     """
     run = new_run_dir(spark, "layoffs_without_partials")
-    return drop_partial_repeats(write_table(clean_layoffs(load_layoffs(spark, source_dir)), f"{run}/layoffs_staging"))
+    return drop_partial_repeats(write_table(clean_layoffs(load_layoffs(spark, source_dir)), f"{run}/layoffs_staging"), run)

@@ -175,3 +175,19 @@ def test_partial_repeats_are_dropped(spark, odd_dir):
         stays = [r for r in rows if not any(partial(bare(r), b) for b in rounds.get(tuple(r[i] for i in at), []))]
         assert len(stays) < len(rows)
         assert_same_bag(rows_of(layoffs_book.drop_partial_repeats(table)), stays)
+
+
+def test_partial_repeats_shuffle_only_rounds_with_different_details(spark):
+    day = dt.date(2023, 1, 5)
+    # Made-up rounds: one with a partial repeat and equal rows, one alone, and rows without a company, place or date.
+    full, part = ("a", "x", "Food", 5, "0.1", day, "Seed", "NL", 1.0), ("a", "x", "Food", 0, "0.1", day, "", "NL", None)
+    others = [("b", "x", None, 5, "0.1", day, None, "NL", None), ("", "x", *full[2:]), ("", "x", *part[2:]), (None, None, "Food", 5, "0.1", None, None, None, None),
+              (None, None, "Food", None, "0.1", None, None, None, None)]
+    table = spark.createDataFrame([full, full, part, part, *others], layoffs.LAYOFFS_SCHEMA)
+    result = layoffs_book.drop_partial_repeats(table)
+    assert_same_bag(rows_of(result), [full, full, *others])
+    assert result.columns == table.columns
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    sides = plan[plan.index("Join LeftAnti"):]
+    assert sides.count("isnotnull(sets") == 2  # both sides of the comparison leave the other rounds where they are
+    assert rows_of(layoffs_book.drop_partial_repeats(table.limit(0))) == []
