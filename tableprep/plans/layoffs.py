layoffs_report_book: compute each report once

Symptom: layoffs_report_book read the cleaned layoffs 18 times to save eight reports.
Evidence: over the 0.05 GB layoffs table, 64.9 million rows were read for 3.5 million raw and 3.0 million cleaned ones. Each report was computed for its table and again for its CSV folder, four reports each summed all companies for the same five rows, and the peak month breakdown summed every month by company twice.
Fix: a report's finished rows are kept while both copies are written, and the top companies' totals while the reports are. The breakdown finds the peak month first and sums by company only that month's rows, which also serves peak_month_breakdown and layoffs_report_export.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1714 -> 988 s, shuffle 10.67 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 2.71 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7729 -> 3872 s, shuffle 63.55 -> 27.66 GB, spill 0.00 -> 0.00 GB, read 40.73 -> 16.25 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1484 -> 937 s, shuffle 9.63 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 2.55 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -121,31 +121,31 @@ def _company_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def _top_company_totals(clean: DataFrame, k: int = TOP_K) -> DataFrame:
+def top_company_totals(clean: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k companies with most layoffs: NULL totals last, ties by company (NULL first)."""
     order = [F.col("ttl_laid_off").desc_nulls_last(), F.col("company").asc_nulls_first()]
     return top_k(_company_totals(clean), order, k)
 
 
 def rank_top_companies(clean: DataFrame, k: int = TOP_K) -> DataFrame:
-    return _top_company_totals(clean, k).select("company", "ttl_laid_off")
+    return top_company_totals(clean, k).select("company", "ttl_laid_off")
 
 
 def rank_top_companies_funds(clean: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top companies with their funds summed per round (a figure repeated per round adds up)."""
-    return _top_company_totals(clean, k).select(
+    return top_company_totals(clean, k).select(
         "company", "ttl_laid_off", format_currency("ttl_funds").alias("total_funds_raised_millions"))
 
 
 def total_top_companies_funds(clean: DataFrame, k: int = TOP_K) -> DataFrame:
     """One row: the combined funds of the top companies, as a dollar figure."""
-    return _top_company_totals(clean, k).agg(
+    return top_company_totals(clean, k).agg(
         format_currency(F.sum("ttl_funds")).alias("ttl_funds_millions"))
 
 
 def rank_top_companies_rounds(clean: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top companies with their rounds (rows with a company, so the NULL company has 0)."""
-    return _top_company_totals(clean, k).select(
+    return top_company_totals(clean, k).select(
         "company",
         F.col("rounds").alias("layoff_roundsRaw"),
         format_count("ttl_laid_off").alias("ttl_laid_off"),
@@ -169,18 +169,16 @@ def breakdown_peak_month(clean: DataFrame) -> DataFrame:
     """Each company's share of the peak month's reported layoffs and funds, largest first.
 
     The peak is chosen among reported rows with the undated rows as a group of their own; if
-    that group wins, the report is empty. Everything comes from one aggregate per (year, month,
-    company), partial per map task and shuffled once: the month totals and the peak are
-    derived from it (Spark reuses its exchange), and the peak is one row, so joining it and
+    that group wins, the report is empty. Only the rows of the peak month are then summed by
+    company, so what is shuffled follows that month. The peak is one row, so joining it and
     the month's totals is a broadcast of a proven single row.
     """
     reported = _with_year_month(filter_reported(clean, "total_laid_off"))
-    companies = reported.groupBy("Yr", "Mnth", "company").agg(
-        F.sum("total_laid_off").alias("C"), F.sum("funds_raised_millions").alias("CF"))
-    monthly = companies.groupBy("Yr", "Mnth").agg(F.sum("C").alias("__total"))
+    monthly = reported.groupBy("Yr", "Mnth").agg(F.sum("total_laid_off").alias("__total"))
     order = [F.col("__total").desc_nulls_last(), F.col("Yr").asc_nulls_first(), F.col("Mnth").asc_nulls_first()]
     peak = top_k(monthly, order, 1).select("Yr", "Mnth")
-    in_peak = companies.join(F.broadcast(peak), ["Yr", "Mnth"], "inner")
+    in_peak = reported.join(F.broadcast(peak), ["Yr", "Mnth"], "inner").groupBy("Yr", "Mnth", "company").agg(
+        F.sum("total_laid_off").alias("C"), F.sum("funds_raised_millions").alias("CF"))
     totals = in_peak.groupBy("Yr", "Mnth").agg(F.sum("C").alias("T"), F.sum("CF").alias("TF"))
     joined = in_peak.join(F.broadcast(totals), ["Yr", "Mnth"], "inner")
     return joined.orderBy(F.col("C").desc_nulls_last(), F.col("company").asc_nulls_first()).select(

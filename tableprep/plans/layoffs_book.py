@@ -13,7 +13,7 @@ from tableprep.operators.reshape import to_rows
 from tableprep.plans.layoffs import (
     MEASURES_REQUIRED, breakdown_peak_month, clean_layoffs, fill_industry, find_peak_month, lead_sites_by_industry,
     load_layoffs, rank_top_companies, rank_top_companies_funds, rank_top_companies_rounds, respell, standardize_layoffs,
-    total_by_industry, total_top_companies_funds,
+    top_company_totals, total_by_industry, total_top_companies_funds,
 )
 from tableprep.schemas import LAYOFF_COLUMNS
 from tableprep.session import new_run_dir
@@ -37,15 +37,20 @@ def layoffs_report_book(spark: SparkSession, source_dir: str, run_dir: str | Non
 
     Each report becomes a table and a CSV folder with a header, rows in the report's order. Returns the
     saved rows of all reports, with their values as text.
+
+    A report is computed once for both, and the totals of the few companies that four reports show once for all.
     """
     run = new_run_dir(spark, "layoffs_report_book", run_dir)
     clean = register_view(write_table(clean_layoffs(load_layoffs(spark, source_dir)), f"{run}/layoffs_staging"), "layoffs_staging")
+    top = top_company_totals(clean).persist()  # Spark uses these rows in every report whose plan has them
     saved = []
     for name, report in REPORTS.items():
-        rows = report(clean)
+        rows = report(clean).persist()
         table = write_table(rows, f"{run}/{name}")
         write_csv(rows, f"{run}/csv/{name}")
+        rows.unpersist()
         saved.append(table.select(F.lit(name).alias("report"), F.array(*[F.col(c).cast("string") for c in table.columns]).alias("cells")))
+    top.unpersist()
     return reduce(DataFrame.unionByName, saved)
 
 

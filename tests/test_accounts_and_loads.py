@@ -1,6 +1,8 @@
 """Batch loads, change-log reports, occupancy, completion and cleaning accounts against plain Python."""
 
+import csv
 import datetime as dt
+import glob
 import re
 from collections import Counter, defaultdict
 from itertools import groupby
@@ -136,6 +138,41 @@ def test_report_book_holds_each_report_in_full(spark, small_dir, scratch):
         assert spark.read.option("header", True).csv(f"{scratch}/book/csv/{name}").columns == list(rows[0].asDict())
 
 
+def test_report_book_computes_a_report_once_and_keeps_its_order(spark, odd_dir, scratch, monkeypatch):
+    plans, write = {}, layoffs_book.write_csv
+
+    def noting_plan(rows, path):
+        plans[path.rsplit("/", 1)[1]] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return write(rows, path)
+
+    monkeypatch.setattr(layoffs_book, "write_csv", noting_plan)
+    layoffs_book.layoffs_report_book(spark, odd_dir, f"{scratch}/book")
+    clean = spark.table("layoffs_staging")
+    for name, report in layoffs_book.REPORTS.items():
+        assert plans[name].startswith("InMemoryRelation")  # the rows of the saved table, not computed again
+        assert name[:3] != "top" or "InMemoryTableScan" in plans[name]  # and from totals that other reports use too
+        lines = []
+        for part in sorted(glob.glob(f"{scratch}/book/csv/{name}/part-*")):
+            with open(part, encoding="utf-8", newline="") as f:
+                lines += list(csv.reader(f))[1:]
+        assert lines == [["NULL" if v is None else str(v) for v in r] for r in report(clean).collect()]
+
+
+def test_peak_month_breakdown_of_odd_rows(spark):
+    # Made-up rounds: no company, no date, no or zero headcount, a round that came twice.
+    def share(*rounds):
+        rows = [(c, "x", "Food", n, "0.1", d, "Seed", "NL", f) for c, n, d, f in rounds]
+        return [(r.Year, r.company, r.CompanyLayoffs, r.TotalLayoffs, r.TotalFundsRaised_millions)
+                for r in layoffs.breakdown_peak_month(spark.createDataFrame(rows, layoffs.LAYOFFS_SCHEMA)).collect()]
+
+    may, june = dt.date(2022, 5, 1), dt.date(2022, 6, 1)
+    rounds = [(None, 5, may, None), ("a", 5, may, 1.0), ("a", 5, may, 1.0), ("b", 0, may, 7.0), ("b", None, may, 7.0), ("a", 14, june, 1.0), ("c", 3, None, 2.0)]
+    funds = share(("a", 5, may, 2.0))[0][4]
+    assert share(*rounds) == [(2022, "a", "10", "15", funds), (2022, None, "5", "15", funds)]
+    assert share(*rounds, ("c", 13, None, 2.0)) == []  # rounds without a date have the most layoffs
+    assert share(*rounds[3:5]) == []
+
+
 def test_ledger_accounts_for_every_row(spark, odd_dir):
     raw = layoffs.load_layoffs(spark, odd_dir)
     rows = [tuple(r) for r in raw.collect()]
