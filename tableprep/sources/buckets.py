@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -22,7 +22,8 @@ BUCKET = "key_bucket"
 SHARE = "bucket_share"
 BUCKETS = 32
 PARTS = 16  # with rows in more merges than this, the next merge writes all buckets anew
-SPREAD = 8  # tasks that write a bucket, so that a key with very many rows is not written by one
+SPREAD = 8  # least number of shares in which a bucket is dealt to tasks, so that a key with very many rows is not written by one
+SHARES = 4  # for each shuffle partition, in all buckets: more even tasks, but also more files
 
 
 class BucketedTables:
@@ -90,13 +91,23 @@ class BucketedTables:
         return changed
 
     def placed(self, rows: DataFrame) -> DataFrame:
-        """``rows`` dealt out by their bucket and, within it, by their content."""
-        share = F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).alias(SHARE)
+        """``rows`` dealt out by their bucket and, within it, by their content.
+
+        The shares grow with the shuffle partitions, which follow the data, so that a task's rows don't.
+        """
+        shares = max(SPREAD, SHARES * int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
+        share = F.pmod(F.xxhash64(*rows.columns), F.lit(shares)).alias(SHARE)
         return rows.select("*", self.bucket().alias(BUCKET), share).repartition(BUCKET, SHARE)
 
     def unique(self, rows: DataFrame) -> DataFrame:
-        """One of each set of equal rows, found where they are written: one shuffle serves both."""
-        return self.placed(rows).dropDuplicates()
+        """One of each set of equal rows, found where they are written: one shuffle serves both.
+
+        A task sorts its rows by bucket and content and keeps the first of equal ones. The write needs them by bucket
+        too, so this sort is all that a task holds; a hash aggregate would hold the rows as well.
+        """
+        rows = rows.select(*[(F.col(c) + 0.0).alias(c) if kind == "double" else F.col(c) for c, kind in rows.dtypes])  # -0.0 becomes 0.0, its equal
+        equal = Window.partitionBy(BUCKET, SHARE, F.xxhash64(*rows.columns), *rows.columns).orderBy(BUCKET)
+        return self.placed(rows).withColumn("copy", F.row_number().over(equal)).where("copy = 1").drop("copy")
 
     def write(self, rows: DataFrame, folder: str, table: str) -> None:
         rows = (rows if BUCKET in rows.columns else self.placed(rows)).drop(SHARE)

@@ -58,3 +58,27 @@ def test_unique_rows_are_shuffled_once_and_lie_where_they_are_written(spark, scr
     assert_same_bag(rows_of(got.select("k", "n")), [("a", 1), ("b", 1), (None, None)])
     plan = tables.unique(spark.range(9).select(F.col("id").cast("string").alias("k")))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_unique_rows_are_held_once_and_equal_those_of_a_distinct(spark, scratch):
+    tables = BucketedTables(spark, f"{scratch}/t", "k", 4)
+    rows = spark.createDataFrame([("a", 0.0, 1), ("a", -0.0, 1), ("b", -0.0, 1), ("c", float("nan"), 1), ("c", float("nan"), 1), ("", None, 1), (None, None, 1),
+                                  (None, None, 1), (None, None, None), ("a ", 0.0, 1)], "k string, x double, n int")
+    got = tables.unique(rows)
+    assert sorted(map(repr, got.select("k", "x", "n").collect())) == sorted(map(repr, rows.distinct().collect()))
+    assert tables.unique(rows.limit(0)).collect() == []
+    plan = got.sortWithinPartitions(buckets.BUCKET)._jdf.queryExecution().executedPlan().toString()  # the order that the write asks for
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_buckets_are_dealt_to_more_tasks_as_the_partitions_grow(spark, scratch):
+    tables, usual = BucketedTables(spark, f"{scratch}/t", "k", 4), spark.conf.get("spark.sql.shuffle.partitions")
+    one_key = spark.range(2000).select(F.lit("a").alias("k"), "id")
+    shares = []
+    try:
+        for partitions in (4, 64):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            shares.append(tables.placed(one_key).select(buckets.SHARE).distinct().count())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert shares == [buckets.SPREAD, 64]
